@@ -12,7 +12,7 @@ the whole report stays one lazy plan.
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,14 +20,23 @@ from pyspark.sql import functions as F
 from ..operators.ranking import with_running_sums
 
 
-def exact_quantiles(df: DataFrame, column: str, probs: Mapping[str, float]) -> DataFrame:
-    """One row with a column per name holding the interpolated quantile (null if no values)."""
-    vals = (df.select(F.col(column).cast("double").alias("_qv"))
+def exact_quantiles(df: DataFrame, column: str, probs: Mapping[str, float],
+                    group_by: Sequence[str] = ()) -> DataFrame:
+    """Interpolated quantiles of ``column``: one row (per group) with a column per name.
+
+    Null values are ignored; a group with no values gives nulls.
+    """
+    group_by = list(group_by)
+    vals = (df.select(*group_by, F.col(column).cast("double").alias("_qv"))
             .where(F.col("_qv").isNotNull())
-            .groupBy("_qv").agg(F.count(F.lit(1)).alias("_qc")))
-    cum = with_running_sums(vals, "_qv", ["_qc"])
-    total = vals.agg(F.sum("_qc").alias("_qn"))
-    x = cum.crossJoin(F.broadcast(total))
+            .groupBy(*group_by, "_qv").agg(F.count(F.lit(1)).alias("_qc")))
+    cum = with_running_sums(vals, "_qv", ["_qc"], partition_by=group_by)
+    if group_by:
+        total = vals.groupBy(*group_by).agg(F.sum("_qc").alias("_qn"))
+        x = cum.join(total, on=group_by, how="inner")
+    else:
+        total = vals.agg(F.sum("_qc").alias("_qn"))
+        x = cum.crossJoin(F.broadcast(total))
     aggs = []
     for name, p in probs.items():
         pos = (F.col("_qn") - 1) * F.lit(float(p))
@@ -39,12 +48,12 @@ def exact_quantiles(df: DataFrame, column: str, probs: Mapping[str, float]) -> D
         aggs += [F.max(F.when(at_lo, F.col("_qv"))).alias(f"{name}__lo"),
                  F.max(F.when(at_hi, F.col("_qv"))).alias(f"{name}__hi"),
                  F.max(pos - lo).alias(f"{name}__f")]
-    row = x.agg(*aggs)
-    out = []
+    row = x.groupBy(*group_by).agg(*aggs)
+    out = list(group_by)
     for name in probs:
         lo, hi, f = F.col(f"{name}__lo"), F.col(f"{name}__hi"), F.col(f"{name}__f")
         out.append(F.when(f == 0, lo).otherwise((1 - f) * lo + f * hi).alias(name))
-    # An empty input still yields one row of nulls.
+    # Without groups, an empty input still yields one row of nulls.
     return row.select(*out)
 
 

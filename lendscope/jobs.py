@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import reports
+from .plans import dashboard, explore, features, profile, reports, tiers, validation
 from .sources import tables as T
 
 
@@ -66,3 +66,214 @@ def ifrs9_staging(spark: SparkSession, base: str) -> DataFrame:
 
 def ecl_provision_report(spark: SparkSession, base: str) -> DataFrame:
     return reports.ecl_provision_report(T.loan_book(spark, base))
+
+
+# Exploration ---------------------------------------------------------------
+
+
+def class_balance(spark: SparkSession, base: str) -> DataFrame:
+    return explore.class_balance(T.loan_book(spark, base))
+
+
+def default_by_ltv_band(spark: SparkSession, base: str) -> DataFrame:
+    return explore.default_by_ltv_band(T.loan_book(spark, base))
+
+
+def default_by_income_quintile(spark: SparkSession, base: str) -> DataFrame:
+    return explore.default_by_income_quintile(T.loan_book(spark, base))
+
+
+def default_by_purpose(spark: SparkSession, base: str) -> DataFrame:
+    return explore.default_by_purpose(T.loan_book(spark, base))
+
+
+def score_histogram_by_status(spark: SparkSession, base: str) -> DataFrame:
+    return explore.score_histogram_by_status(T.loan_book(spark, base))
+
+
+def default_by_score_band(spark: SparkSession, base: str) -> DataFrame:
+    return explore.default_by_score_band(T.loan_book(spark, base))
+
+
+def default_by_dti_band(spark: SparkSession, base: str) -> DataFrame:
+    return explore.default_by_dti_band(T.loan_book(spark, base))
+
+
+def correlation_matrix(spark: SparkSession, base: str) -> DataFrame:
+    return explore.correlation_matrix(T.loan_book(spark, base))
+
+
+def target_correlates(spark: SparkSession, base: str) -> DataFrame:
+    return explore.target_correlates(T.loan_book(spark, base))
+
+
+# Profiling -----------------------------------------------------------------
+
+def column_profile(spark: SparkSession, base: str) -> DataFrame:
+    return profile.column_profile(T.loan_book(spark, base), T.field_glossary(spark, base))
+
+
+def dataset_summary(spark: SparkSession, base: str) -> DataFrame:
+    return profile.dataset_summary(T.loan_book(spark, base))
+
+
+def duplicate_row_count(spark: SparkSession, base: str) -> DataFrame:
+    return profile.duplicate_row_count(T.loan_extract(spark, base))
+
+
+def key_violations(spark: SparkSession, base: str) -> DataFrame:
+    return profile.key_violations(T.loan_extract(spark, base))
+
+
+def approximate_column_profile(spark: SparkSession, base: str) -> DataFrame:
+    return profile.approximate_column_profile(T.loan_extract(spark, base))
+
+
+# Features and model preparation --------------------------------------------
+
+def risk_feature_table(spark: SparkSession, base: str) -> DataFrame:
+    return features.risk_feature_table(T.loan_book(spark, base))
+
+
+def default_by_composite_score(spark: SparkSession, base: str) -> DataFrame:
+    return features.default_by_composite_score(T.loan_book(spark, base))
+
+
+def category_code_map(spark: SparkSession, base: str) -> DataFrame:
+    return features.category_code_map(T.loan_book(spark, base))
+
+
+def median_imputation(spark: SparkSession, base: str) -> DataFrame:
+    return features.median_imputation(T.loan_book(spark, base))
+
+
+def stratified_holdout_split(spark: SparkSession, base: str) -> DataFrame:
+    return features.stratified_holdout_split(T.loan_book(spark, base))
+
+
+def constant_feature_audit(spark: SparkSession, base: str) -> DataFrame:
+    return features.constant_feature_audit(T.loan_book(spark, base))
+
+
+def class_weight_table(spark: SparkSession, base: str) -> DataFrame:
+    return features.class_weight_table(T.loan_book(spark, base))
+
+
+def split_summary(spark: SparkSession, base: str) -> DataFrame:
+    return features.split_summary(features.stratified_holdout_split(T.loan_book(spark, base)))
+
+
+# Dashboard datasets ----------------------------------------------------------
+
+
+def default_rate_by_segment(spark: SparkSession, base: str) -> DataFrame:
+    return dashboard.default_rate_by_segment(T.loan_book(spark, base))
+
+
+def exposure_weighted_pd(spark: SparkSession, base: str) -> DataFrame:
+    return dashboard.exposure_weighted_pd(T.loan_book(spark, base))
+
+
+def stage3_provision(spark: SparkSession, base: str) -> DataFrame:
+    return dashboard.stage3_provision(T.loan_book(spark, base))
+
+
+def ltv_breach_flag(spark: SparkSession, base: str) -> DataFrame:
+    return dashboard.ltv_breach_flag(T.loan_book(spark, base))
+
+
+def top_risk_regions(spark: SparkSession, base: str) -> DataFrame:
+    return dashboard.top_risk_regions(T.loan_book(spark, base))
+
+
+def dti_histogram_by_status(spark: SparkSession, base: str) -> DataFrame:
+    return explore.dti_histogram_by_status(T.loan_book(spark, base))
+
+
+def composite_score_heatmap(spark: SparkSession, base: str) -> DataFrame:
+    return dashboard.composite_score_heatmap(T.loan_book(spark, base))
+
+
+def provision_by_region_year(spark: SparkSession, base: str) -> DataFrame:
+    return dashboard.provision_by_region_year(T.loan_book(spark, base))
+
+
+def facility_risk_register(spark: SparkSession, base: str) -> DataFrame:
+    return dashboard.facility_risk_register(T.loan_book(spark, base), T.pd_scores(spark, base))
+
+
+# Risk tiers ----------------------------------------------------------------
+
+def assign_risk_tier(spark: SparkSession, base: str) -> DataFrame:
+    return tiers.assign_risk_tier(T.pd_scores(spark, base))
+
+
+def tier_calibration(spark: SparkSession, base: str) -> DataFrame:
+    return tiers.tier_calibration(T.pd_scores(spark, base))
+
+
+def tier_policy(spark: SparkSession, base: str) -> DataFrame:
+    return tiers.tier_policy(T.pd_scores(spark, base))
+
+
+# Validation ----------------------------------------------------------------
+
+def roc_curve(spark: SparkSession, base: str) -> DataFrame:
+    return validation.roc_curve(T.pd_scores(spark, base))
+
+
+def roc_auc_gini(spark: SparkSession, base: str) -> DataFrame:
+    return validation.roc_auc_gini(T.pd_scores(spark, base))
+
+
+def ks_statistic(spark: SparkSession, base: str) -> DataFrame:
+    return validation.ks_statistic(T.pd_scores(spark, base))
+
+
+def ks_threshold(spark: SparkSession, base: str) -> DataFrame:
+    return validation.ks_threshold(T.pd_scores(spark, base))
+
+
+def average_precision(spark: SparkSession, base: str) -> DataFrame:
+    return validation.average_precision(T.pd_scores(spark, base))
+
+
+def validation_scorecard(spark: SparkSession, base: str) -> DataFrame:
+    return validation.validation_scorecard(T.pd_scores(spark, base))
+
+
+def discrimination_grades(spark: SparkSession, base: str) -> DataFrame:
+    return validation.discrimination_grades(T.pd_scores(spark, base))
+
+
+def champion_model(spark: SparkSession, base: str) -> DataFrame:
+    return validation.champion_model(T.pd_scores(spark, base), T.model_catalog(spark, base))
+
+
+def run_summary(spark: SparkSession, base: str) -> DataFrame:
+    return validation.run_summary(T.loan_book(spark, base), T.pd_scores(spark, base),
+                                  T.model_catalog(spark, base))
+
+
+def lift_table(spark: SparkSession, base: str) -> DataFrame:
+    return validation.lift_table(T.pd_scores(spark, base))
+
+
+def threshold_report(spark: SparkSession, base: str) -> DataFrame:
+    return validation.threshold_report(T.pd_scores(spark, base))
+
+
+def precision_recall_curve(spark: SparkSession, base: str) -> DataFrame:
+    return validation.precision_recall_curve(T.pd_scores(spark, base))
+
+
+def calibration_curve(spark: SparkSession, base: str) -> DataFrame:
+    return validation.calibration_curve(T.pd_scores(spark, base))
+
+
+def population_stability_index(spark: SparkSession, base: str) -> DataFrame:
+    return validation.population_stability_index(T.loan_book(spark, base))
+
+
+def validation_by_vintage(spark: SparkSession, base: str) -> DataFrame:
+    return validation.validation_by_vintage(T.pd_scores(spark, base), T.loan_book(spark, base))
