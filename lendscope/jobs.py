@@ -8,10 +8,15 @@ session's store folder (see :mod:`lendscope.session`).
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import dashboard, explore, features, profile, reports, tiers, validation
+from . import session as S
+from .plans import dashboard, explore, features, ingest, profile, reports, tiers, validation
+from .sources import store
 from .sources import tables as T
+from .streaming import intake
 
 
 # Portfolio reports -----------------------------------------------------------
@@ -277,3 +282,67 @@ def population_stability_index(spark: SparkSession, base: str) -> DataFrame:
 
 def validation_by_vintage(spark: SparkSession, base: str) -> DataFrame:
     return validation.validation_by_vintage(T.pd_scores(spark, base), T.loan_book(spark, base))
+
+
+# Extract intake and publishing -------------------------------------------------
+
+def _stream_root(spark: SparkSession, job: str, source: str) -> str:
+    """A stable folder per job and input, so a rerun resumes from its checkpoint."""
+    digest = hashlib.sha1(source.encode("utf-8")).hexdigest()[:12]
+    return f"{S.store_dir(spark)}/streams/{job}/{digest}"
+
+
+def loan_extract_ingest(spark: SparkSession, base: str) -> DataFrame:
+    """Parse the landed extract; publish typed versions and the quarantine."""
+    extract = T.loan_extract(spark, base)
+    store.publish(ingest.extract_quarantine(extract), "extract_quarantine")
+    store.publish(ingest.loan_extract_ingest(extract), "extract_versions")
+    return store.read_current(spark, "extract_versions")
+
+
+def extract_quarantine(spark: SparkSession, base: str) -> DataFrame:
+    return ingest.extract_quarantine(T.loan_extract(spark, base))
+
+
+def loan_book_upsert(spark: SparkSession, base: str) -> DataFrame:
+    """Publish the refreshed loan book (and the quarantine of invalid lines)."""
+    extract = T.loan_extract(spark, base)
+    store.publish(ingest.extract_quarantine(extract), "extract_quarantine")
+    store.publish(ingest.loan_book_upsert(T.loan_book(spark, base), extract), "loan_book")
+    return store.read_current(spark, "loan_book")
+
+
+def streaming_extract_upsert(spark: SparkSession, base: str) -> DataFrame:
+    """Apply landed extract lines as a stream, then return the current book."""
+    path = T.table_path(base, "loan_extract")
+    root = _stream_root(spark, "extract_upsert", path)
+    intake.apply_extract_stream(spark, path, root)
+    return intake.current_book(spark, T.loan_book(spark, base), root)
+
+
+def extract_manifest_reconciliation(spark: SparkSession, base: str) -> DataFrame:
+    return ingest.extract_manifest_reconciliation(T.extract_manifest(spark, base),
+                                                  T.loan_extract(spark, base))
+
+
+def restatement_history(spark: SparkSession, base: str) -> DataFrame:
+    return ingest.restatement_history(T.loan_extract(spark, base))
+
+
+def model_scores_publish(spark: SparkSession, base: str) -> DataFrame:
+    """Publish usable scores split by model, and the unscored count per model."""
+    scores = T.pd_scores(spark, base)
+    store.publish(ingest.unscored_counts(scores), "model_scores_unscored")
+    store.publish(ingest.usable_model_scores(scores), "model_scores", partition_by=["model"])
+    return store.read_current(spark, "model_scores").select(
+        "model", "id", "predicted_pd", "actual_status")
+
+
+def streaming_score_monitor(spark: SparkSession, base: str) -> DataFrame:
+    path = T.table_path(base, "pd_scores")
+    return intake.score_monitor(spark, path, _stream_root(spark, "score_monitor", path))
+
+
+def streaming_intake_monitor(spark: SparkSession, base: str) -> DataFrame:
+    path = T.table_path(base, "loan_extract")
+    return intake.intake_monitor(spark, path, _stream_root(spark, "intake_monitor", path))
