@@ -11,9 +11,11 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from . import session as S
-from .plans import dashboard, explore, features, ingest, profile, reports, tiers, validation
+from .plans import (dashboard, explain, explore, features, ingest, models, profile, reports,
+                    tiers, validation)
 from .sources import store
 from .sources import tables as T
 from .streaming import intake
@@ -346,3 +348,118 @@ def streaming_score_monitor(spark: SparkSession, base: str) -> DataFrame:
 def streaming_intake_monitor(spark: SparkSession, base: str) -> DataFrame:
     path = T.table_path(base, "loan_extract")
     return intake.intake_monitor(spark, path, _stream_root(spark, "intake_monitor", path))
+
+
+# Default models ----------------------------------------------------------------
+
+_TRAINED: dict = {}
+
+
+def _digest(text: str) -> str:
+    return hashlib.sha1(text.encode("utf-8")).hexdigest()[:12]
+
+
+def trained_models(spark: SparkSession, base: str) -> models.TrainedModels:
+    """The three default models for a book, trained once and kept in the store.
+
+    A finished training run leaves a completion marker; a later call (or a
+    restarted job) loads the saved models instead of training again, and an
+    unfinished run is trained again from scratch.
+    """
+    key = (spark.sparkContext.applicationId, S.store_dir(spark), base)
+    if key in _TRAINED:
+        return _TRAINED[key]
+    path = f"{S.store_dir(spark)}/models/{_digest(base)}"
+    marker = f"{path}/_COMPLETE"
+    if S.exists(spark, marker):
+        trained = models.load(spark, path)
+    else:
+        trained = models.train_models(T.loan_book(spark, base), save_to=path)
+        S.write_marker(spark, marker, "complete")
+    _TRAINED[key] = trained
+    return trained
+
+
+def _test_scores(spark: SparkSession, base: str) -> DataFrame:
+    return models.test_scores(trained_models(spark, base))
+
+
+def default_model_training(spark: SparkSession, base: str) -> DataFrame:
+    """Train the three models, publish held-out scores by model, the split and the weights."""
+    trained = trained_models(spark, base)
+    split = trained.split.select("id", "status", "split")
+    store.publish(split, "model_split")
+    store.publish(features.class_weight_table(split.where(F.col("split") == "train")),
+                  "model_class_weights")
+    store.publish(models.test_scores(trained), "model_test_scores", partition_by=["model"])
+    return store.read_current(spark, "model_test_scores").select(
+        "model", "id", "predicted_pd", "actual_status")
+
+
+def _one_model(spark: SparkSession, base: str, name: str) -> DataFrame:
+    return (_test_scores(spark, base).where(F.col("model") == name)
+            .select("id", "predicted_pd", "actual_status"))
+
+
+def logistic_default_model(spark: SparkSession, base: str) -> DataFrame:
+    return _one_model(spark, base, "logit_c01")
+
+
+def boosted_default_model(spark: SparkSession, base: str) -> DataFrame:
+    return _one_model(spark, base, "boost_primary")
+
+
+def balanced_boosted_default_model(spark: SparkSession, base: str) -> DataFrame:
+    return _one_model(spark, base, "boost_balanced")
+
+
+def model_feature_matrix(spark: SparkSession, base: str) -> DataFrame:
+    """The cleaned model inputs per facility, with its part of the split."""
+    return trained_models(spark, base).split
+
+
+def batch_score_facilities(spark: SparkSession, base: str) -> DataFrame:
+    """Score every facility of the refreshed book with the saved models (nothing refitted)."""
+    trained = trained_models(spark, base)
+    book = ingest.loan_book_upsert(T.loan_book(spark, base), T.loan_extract(spark, base))
+    inputs = models.transform(trained.prep, book)
+    parts = [models.score(trained, name, inputs).select(F.lit(name).alias("model"), "id",
+                                                        "predicted_pd")
+             for name in models.MODEL_NAMES]
+    scores = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    store.publish(scores, "facility_scores", partition_by=["model"])
+    return store.read_current(spark, "facility_scores").select("model", "id", "predicted_pd")
+
+
+def stratified_cross_validation(spark: SparkSession, base: str) -> DataFrame:
+    return models.cross_validated_auc(T.loan_book(spark, base))
+
+
+def _attributions(spark: SparkSession, base: str) -> DataFrame:
+    """Attributions of the primary model's held-out scores, computed once per trained model."""
+    trained = trained_models(spark, base)
+    path = f"{trained.path}/attributions"
+    if not S.exists(spark, f"{path}/_SUCCESS"):
+        model = trained.models["boost_primary"]
+        trees = explain.load_trees(spark, f"{trained.path}/boost_primary", list(model.treeWeights))
+        test = trained.split.where(F.col("split") == "test")
+        explain.feature_attributions(test, trained.prep.features, trees).write.mode(
+            "overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def feature_attributions(spark: SparkSession, base: str) -> DataFrame:
+    return _attributions(spark, base)
+
+
+def attribution_summary(spark: SparkSession, base: str) -> DataFrame:
+    return explain.attribution_summary(_attributions(spark, base))
+
+
+def feature_importance(spark: SparkSession, base: str) -> DataFrame:
+    return explain.feature_importance(_attributions(spark, base))
+
+
+def adverse_action_reasons(spark: SparkSession, base: str) -> DataFrame:
+    scores = _test_scores(spark, base).where(F.col("model") == "boost_primary")
+    return explain.adverse_action_reasons(_attributions(spark, base), scores)
