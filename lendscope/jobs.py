@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from . import session as S
 from .plans import (dashboard, explain, explore, features, ingest, models, profile, reports,
-                    tiers, validation)
+                    suites, tiers, validation)
 from .sources import store
 from .sources import tables as T
 from .streaming import intake
@@ -359,7 +359,7 @@ def _digest(text: str) -> str:
     return hashlib.sha1(text.encode("utf-8")).hexdigest()[:12]
 
 
-def trained_models(spark: SparkSession, base: str) -> models.TrainedModels:
+def trained_models(spark: SparkSession, base: str, /) -> models.TrainedModels:
     """The three default models for a book, trained once and kept in the store.
 
     A finished training run leaves a completion marker; a later call (or a
@@ -463,3 +463,83 @@ def feature_importance(spark: SparkSession, base: str) -> DataFrame:
 def adverse_action_reasons(spark: SparkSession, base: str) -> DataFrame:
     scores = _test_scores(spark, base).where(F.col("model") == "boost_primary")
     return explain.adverse_action_reasons(_attributions(spark, base), scores)
+
+
+def approximate_income_quintiles(spark: SparkSession, base: str) -> DataFrame:
+    return explore.approximate_income_quintiles(T.loan_book(spark, base))
+
+
+# Multi-report runs ---------------------------------------------------------------
+
+REPORT_PACK = (
+    "portfolio_kpis", "ltv_tier_report", "vintage_trend", "stress_flag_report",
+    "facility_rankings", "ltv_decile_report", "income_purpose_matrix", "rating_pricing_report",
+    "regional_concentration", "management_report", "top_defaulted_exposures", "ifrs9_staging",
+    "ecl_provision_report",
+)
+
+
+def portfolio_report_suite(spark: SparkSession, base: str) -> DataFrame:
+    """Create the typed loan table (partitioned by year), then run and publish every report."""
+    path = store.publish(T.loan_book(spark, base), "portfolio/loan_table", partition_by=["year"])
+    loans = spark.read.parquet(path)
+    outputs = {name: (lambda n=name: getattr(reports, n)(loans)) for name in REPORT_PACK}
+    return suites.publish_all(spark, outputs, "portfolio/reports")
+
+
+def dashboard_refresh(spark: SparkSession, base: str) -> DataFrame:
+    """Rebuild and publish every dataset behind the portfolio dashboard pages."""
+    loans = T.loan_book(spark, base)
+    scores = T.pd_scores(spark, base)
+    outputs = {
+        "class_balance": lambda: explore.class_balance(loans),
+        "vintage_trend": lambda: reports.vintage_trend(loans),
+        "top_risk_regions": lambda: dashboard.top_risk_regions(loans),
+        "default_by_ltv_band": lambda: explore.default_by_ltv_band(loans),
+        "default_by_income_quintile": lambda: explore.default_by_income_quintile(loans),
+        "dti_histogram_by_status": lambda: explore.dti_histogram_by_status(loans),
+        "composite_score_heatmap": lambda: dashboard.composite_score_heatmap(loans),
+        "tier_calibration": lambda: tiers.tier_calibration(scores),
+        "ecl_provision_report": lambda: reports.ecl_provision_report(loans),
+        "default_rate_by_segment": lambda: dashboard.default_rate_by_segment(loans),
+        "exposure_weighted_pd": lambda: dashboard.exposure_weighted_pd(loans),
+        "stage3_provision": lambda: dashboard.stage3_provision(loans),
+        "ltv_breach_flag": lambda: dashboard.ltv_breach_flag(loans),
+        "roc_auc_gini": lambda: validation.roc_auc_gini(scores),
+    }
+    return suites.publish_all(spark, outputs, "dashboard")
+
+
+def credit_risk_analysis_run(spark: SparkSession, base: str) -> DataFrame:
+    """End to end: profile, segment, features, three models, validation, explanation, tiers.
+
+    Publishes each stage's result and returns the one-line run summary over
+    the models' held-out scores.
+    """
+    loans = T.loan_book(spark, base)
+    glossary = T.field_glossary(spark, base)
+    trained = trained_models(spark, base)
+    scores = models.test_scores(trained)
+    attrs = _attributions(spark, base)
+    outputs = {
+        "column_profile": lambda: profile.column_profile(loans, glossary),
+        "dataset_summary": lambda: profile.dataset_summary(loans),
+        "class_balance": lambda: explore.class_balance(loans),
+        "default_by_ltv_band": lambda: explore.default_by_ltv_band(loans),
+        "default_by_income_quintile": lambda: explore.default_by_income_quintile(loans),
+        "default_by_purpose": lambda: explore.default_by_purpose(loans),
+        "default_by_score_band": lambda: explore.default_by_score_band(loans),
+        "default_by_dti_band": lambda: explore.default_by_dti_band(loans),
+        "target_correlates": lambda: explore.target_correlates(loans),
+        "default_by_composite_score": lambda: features.default_by_composite_score(loans),
+        "split_summary": lambda: features.split_summary(trained.split),
+        "test_scores": lambda: scores,
+        "validation_scorecard": lambda: validation.validation_scorecard(scores),
+        "discrimination_grades": lambda: validation.discrimination_grades(scores),
+        "roc_curve": lambda: validation.roc_curve(scores),
+        "feature_importance": lambda: explain.feature_importance(attrs),
+        "tier_policy": lambda: tiers.tier_policy(scores),
+    }
+    suites.publish_all(spark, outputs, "analysis_run")
+    published = store.read_current(spark, "analysis_run/test_scores")
+    return validation.run_summary(loans, published, T.model_catalog(spark, base))
