@@ -26,12 +26,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_KEY = "_ord_key"
-_VB = "_ord_vb"
-_IB = "_ord_ib"
-_OFF = "_ord_off"
-_VBOFF = "_ord_vboff"
-_N = "_ord_n"
+def _names(tag: str) -> dict:
+    return {k: f"_ord{tag}_{k}" for k in ("key", "vb", "ib", "off", "vboff", "n", "le", "tb", "td")}
 
 
 def _default_buckets(df: DataFrame) -> int:
@@ -48,95 +44,144 @@ def _bucket_index(df: DataFrame, src: str, out: str, bounds: Sequence[float]) ->
     return b.transform(df).withColumn(out, F.col(tmp).cast("int")).drop(tmp)
 
 
+def range_quantiles(df: DataFrame, columns: Sequence[str],
+                    buckets: int | None = None) -> dict[str, list[float]]:
+    """Approximate quantiles of several columns in one pass, for sharing across rankings.
+
+    Several rankings of the same rows (and their tie-breaking column) can
+    reuse these, so the boundaries cost one scan instead of one per ranking.
+    """
+    buckets = buckets or _default_buckets(df)
+    probs = [i / buckets for i in range(1, buckets)]
+    cols = list(dict.fromkeys(columns))
+    if not probs:
+        return {c: [] for c in cols}
+    casted = df.select(*[F.col(c).cast("double").alias(c) for c in cols])
+    found = casted.approxQuantile(cols, probs, 1.0 / (4 * buckets))
+    return dict(zip(cols, found))
+
+
 def _with_ranges(df: DataFrame, value: str, descending: bool, tie: str | None,
-                 buckets: int | None) -> DataFrame:
+                 buckets: int | None, shared: dict | None = None, tag: str = "") -> DataFrame:
+    """Add the ordering key and (value range, tie range) columns for one ordering."""
+    n = _names(tag)
     buckets = buckets or _default_buckets(df)
-    keyed = df.withColumn(_KEY, (-F.col(value) if descending else F.col(value)).cast("double"))
+    keyed = df.withColumn(n["key"], (-F.col(value) if descending else F.col(value)).cast("double"))
     probs = [i / buckets for i in range(1, buckets)]
-    quantiles = keyed.approxQuantile(_KEY, probs, 1.0 / (4 * buckets)) if probs else []
+    if shared is not None and value in shared:
+        raw = shared[value]
+        quantiles = [-q for q in reversed(raw)] if descending else list(raw)
+    else:
+        quantiles = keyed.approxQuantile(n["key"], probs, 1.0 / (4 * buckets)) if probs else []
     bounds = sorted(set(quantiles))
     hot = sorted({q for q in quantiles if quantiles.count(q) > 1})
 
-    keyed = _bucket_index(keyed, _KEY, "_ord_le", bounds)
+    keyed = _bucket_index(keyed, n["key"], n["le"], bounds)
     if bounds:
         arr = F.array(*[F.lit(float(b)) for b in bounds])
-        member = (F.col("_ord_le") > 0) & (F.element_at(arr, F.greatest(F.col("_ord_le"), F.lit(1))) == F.col(_KEY))
+        member = ((F.col(n["le"]) > 0)
+                  & (F.element_at(arr, F.greatest(F.col(n["le"]), F.lit(1))) == F.col(n["key"])))
     else:
         member = F.lit(False)
-    keyed = keyed.withColumn(_VB, F.col("_ord_le") * 2 - member.cast("int")).drop("_ord_le")
+    keyed = keyed.withColumn(n["vb"], F.col(n["le"]) * 2 - member.cast("int")).drop(n["le"])
 
     if hot and tie is not None:
-        tie_q = keyed.approxQuantile(tie, probs, 1.0 / (4 * buckets))
+        if shared is not None and tie in shared:
+            tie_q = shared[tie]
+        else:
+            tie_q = keyed.approxQuantile(tie, probs, 1.0 / (4 * buckets))
         tie_bounds = sorted(set(tie_q))
-        keyed = keyed.withColumn("_ord_tie_d", F.col(tie).cast("double"))
-        keyed = _bucket_index(keyed, "_ord_tie_d", "_ord_tb", tie_bounds).drop("_ord_tie_d")
+        keyed = keyed.withColumn(n["td"], F.col(tie).cast("double"))
+        keyed = _bucket_index(keyed, n["td"], n["tb"], tie_bounds).drop(n["td"])
         hot_arr = F.array(*[F.lit(float(h)) for h in hot])
         keyed = keyed.withColumn(
-            _IB, F.when(F.array_contains(hot_arr, F.col(_KEY)), F.col("_ord_tb")).otherwise(F.lit(0))
-        ).drop("_ord_tb")
+            n["ib"], F.when(F.array_contains(hot_arr, F.col(n["key"])), F.col(n["tb"]))
+            .otherwise(F.lit(0))).drop(n["tb"])
     else:
-        keyed = keyed.withColumn(_IB, F.lit(0))
+        keyed = keyed.withColumn(n["ib"], F.lit(0))
     return keyed
 
 
-def _offsets(keyed: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    counts = keyed.groupBy(*partition_by, _VB, _IB).agg(F.count(F.lit(1)).alias("_ord_cnt"))
-    w_prev = (Window.partitionBy(*partition_by).orderBy(_VB, _IB)
+def _offsets(keyed: DataFrame, partition_by: Sequence[str], tag: str = "") -> DataFrame:
+    """Rows before each (group, range), the group size, and the offset of each value range.
+
+    The table has one row per (group, range): bounded by the number of
+    ranges, never by the number of facilities, so it is broadcast back.
+    """
+    n = _names(tag)
+    counts = keyed.groupBy(*partition_by, n["vb"], n["ib"]).agg(F.count(F.lit(1)).alias("_ord_cnt"))
+    w_prev = (Window.partitionBy(*partition_by).orderBy(n["vb"], n["ib"])
               .rowsBetween(Window.unboundedPreceding, -1))
     w_all = Window.partitionBy(*partition_by)
     counts = counts.select(
-        *partition_by, _VB, _IB,
-        F.coalesce(F.sum("_ord_cnt").over(w_prev), F.lit(0)).cast("bigint").alias(_OFF),
-        F.sum("_ord_cnt").over(w_all).cast("bigint").alias(_N),
+        *partition_by, n["vb"], n["ib"],
+        F.coalesce(F.sum("_ord_cnt").over(w_prev), F.lit(0)).cast("bigint").alias(n["off"]),
+        F.sum("_ord_cnt").over(w_all).cast("bigint").alias(n["n"]),
     )
     return counts.withColumn(
-        _VBOFF, F.min(_OFF).over(Window.partitionBy(*partition_by, _VB)))
-
+        n["vboff"], F.min(n["off"]).over(Window.partitionBy(*partition_by, n["vb"])))
 
-def _attach(df: DataFrame, value: str, descending: bool, tie: str | None,
-            partition_by: Sequence[str], buckets: int | None) -> DataFrame:
-    keyed = _with_ranges(df, value, descending, tie, buckets)
-    offsets = _offsets(keyed, partition_by)
-    # The offsets table has one row per (group, range): its size is bounded by
-    # the number of ranges, never by the number of facilities.
-    return keyed.join(F.broadcast(offsets), on=[*partition_by, _VB, _IB], how="inner")
 
+def with_orderings(df: DataFrame, specs: Sequence[dict], shared: dict | None = None,
+                   buckets: int | None = None) -> DataFrame:
+    """Add several global row numbers / ranks in one plan.
 
-def _cleanup(df: DataFrame) -> DataFrame:
-    return df.drop(_KEY, _VB, _IB, _OFF, _VBOFF, _N)
+    Each spec has ``value``, ``out``, and optionally ``descending``, ``tie``
+    (default 'id'), ``kind`` ('row_number' or 'rank'), ``partition_by`` and
+    ``total``.  All range columns are derived in one projection of ``df`` and
+    every offsets table aggregates that projection, so no ranking recomputes
+    the windows of another.
+    """
+    if shared is None:
+        cols = [sp["value"] for sp in specs] + [sp.get("tie", "id") for sp in specs
+                                                  if sp.get("tie", "id")]
+        shared = range_quantiles(df, cols, buckets)
+    keyed = df
+    for i, sp in enumerate(specs):
+        keyed = _with_ranges(keyed, sp["value"], sp.get("descending", False), sp.get("tie", "id"),
+                             buckets, shared, tag=str(i))
+    x = keyed
+    for i, sp in enumerate(specs):
+        n = _names(str(i))
+        part = list(sp.get("partition_by", ()))
+        offsets = _offsets(keyed, part, tag=str(i))
+        x = x.join(F.broadcast(offsets), on=[*part, n["vb"], n["ib"]], how="inner")
+        tie = sp.get("tie", "id")
+        if sp.get("kind", "row_number") == "row_number":
+            w = Window.partitionBy(*part, n["vb"], n["ib"]).orderBy(F.col(n["key"]), F.col(tie))
+            x = x.withColumn(sp["out"], (F.row_number().over(w) + F.col(n["off"])).cast("bigint"))
+        else:
+            w = Window.partitionBy(*part, n["vb"], n["ib"]).orderBy(F.col(n["key"]))
+            single = (F.col(n["vb"]) % 2) == 1
+            x = x.withColumn(sp["out"], F.when(single, F.col(n["vboff"]) + 1)
+                             .otherwise(F.rank().over(w) + F.col(n["off"])).cast("bigint"))
+        if sp.get("total"):
+            x = x.withColumn(sp["total"], F.col(n["n"]))
+    drop = [c for i in range(len(specs)) for c in _names(str(i)).values()]
+    return x.drop(*drop)
 
 
 def with_row_number(df: DataFrame, value: str, *, descending: bool = False, tie: str = "id",
                     partition_by: Sequence[str] = (), out: str = "row_number",
-                    total: str | None = None, buckets: int | None = None) -> DataFrame:
+                    total: str | None = None, buckets: int | None = None,
+                    shared: dict | None = None) -> DataFrame:
     """Add a 1-based row number in (value, tie) order, per ``partition_by`` group.
 
     Rows with a null ``value`` must be removed first.
     """
-    partition_by = list(partition_by)
-    x = _attach(df, value, descending, tie, partition_by, buckets)
-    w = Window.partitionBy(*partition_by, _VB, _IB).orderBy(F.col(_KEY), F.col(tie))
-    x = x.withColumn(out, (F.row_number().over(w) + F.col(_OFF)).cast("bigint"))
-    if total:
-        x = x.withColumn(total, F.col(_N))
-    return _cleanup(x)
+    spec = dict(value=value, descending=descending, tie=tie, partition_by=partition_by,
+                out=out, total=total, kind="row_number")
+    return with_orderings(df, [spec], shared, buckets)
 
 
 def with_rank(df: DataFrame, value: str, *, descending: bool = False, tie: str | None = "id",
               partition_by: Sequence[str] = (), out: str = "rank",
-              total: str | None = None, buckets: int | None = None) -> DataFrame:
+              total: str | None = None, buckets: int | None = None,
+              shared: dict | None = None) -> DataFrame:
     """Add RANK() semantics: 1 + rows strictly before in value order; ties share."""
-    partition_by = list(partition_by)
-    x = _attach(df, value, descending, tie, partition_by, buckets)
-    w = Window.partitionBy(*partition_by, _VB, _IB).orderBy(F.col(_KEY))
-    is_single_value = (F.col(_VB) % 2) == 1
-    x = x.withColumn(
-        out,
-        F.when(is_single_value, F.col(_VBOFF) + 1)
-        .otherwise(F.rank().over(w) + F.col(_OFF)).cast("bigint"))
-    if total:
-        x = x.withColumn(total, F.col(_N))
-    return _cleanup(x)
+    spec = dict(value=value, descending=descending, tie=tie, partition_by=partition_by,
+                out=out, total=total, kind="rank")
+    return with_orderings(df, [spec], shared, buckets)
 
 
 def ntile_from_row_number(r, n, k: int):
@@ -160,18 +205,20 @@ def with_running_sums(df: DataFrame, value: str, sums: Sequence[str], *, descend
     sums are taken row by row.
     """
     partition_by = list(partition_by)
-    keyed = _with_ranges(df, value, descending, tie, buckets)
-    totals = keyed.groupBy(*partition_by, _VB, _IB).agg(
+    n = _names("s")
+    keyed = _with_ranges(df, value, descending, tie, buckets, tag="s")
+    totals = keyed.groupBy(*partition_by, n["vb"], n["ib"]).agg(
         *[F.sum(c).alias(f"_bt_{c}") for c in sums])
-    w_prev = (Window.partitionBy(*partition_by).orderBy(_VB, _IB)
+    w_prev = (Window.partitionBy(*partition_by).orderBy(n["vb"], n["ib"])
               .rowsBetween(Window.unboundedPreceding, -1))
     totals = totals.select(
-        *partition_by, _VB, _IB,
+        *partition_by, n["vb"], n["ib"],
         *[F.coalesce(F.sum(f"_bt_{c}").over(w_prev), F.lit(0)).alias(f"_bo_{c}") for c in sums])
-    x = keyed.join(F.broadcast(totals), on=[*partition_by, _VB, _IB], how="inner")
-    order = [F.col(_KEY)] + ([F.col(tie)] if tie else [])
-    w = (Window.partitionBy(*partition_by, _VB, _IB).orderBy(*order)
+    # One row per (group, range): bounded by the number of ranges.
+    x = keyed.join(F.broadcast(totals), on=[*partition_by, n["vb"], n["ib"]], how="inner")
+    order = [F.col(n["key"])] + ([F.col(tie)] if tie else [])
+    w = (Window.partitionBy(*partition_by, n["vb"], n["ib"]).orderBy(*order)
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     for c in sums:
         x = x.withColumn(f"{c}{suffix}", F.sum(c).over(w) + F.col(f"_bo_{c}"))
-    return x.drop(*[f"_bo_{c}" for c in sums], _KEY, _VB, _IB)
+    return x.drop(*[f"_bo_{c}" for c in sums], n["key"], n["vb"], n["ib"])

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ..functions.bands import label_of, lower_bound_grade, upper_bound_tier
 from ..functions.numeric import count_if, flag, pct, round_half_up
 from ..functions.quantiles import exact_quantiles
-from ..operators.ranking import ntile_from_row_number, with_rank, with_row_number
+from ..operators.ranking import ntile_from_row_number, with_orderings
 from ..policy import DEFAULT_POLICY, RiskPolicy
 
 R = round_half_up
@@ -111,10 +111,14 @@ def facility_rankings(loans: DataFrame) -> DataFrame:
     rows = loans.where(F.col("credit_score").isNotNull() & F.col("ltv").isNotNull()
                        & F.col("income").isNotNull()).select(
         "id", "loan_amount", "credit_score", "ltv", "dtir1", "income", "status")
-    rows = with_rank(rows, "credit_score", out="_score_rank", total="_n")
-    rows = with_row_number(rows, "ltv", descending=True, tie="id", out="_ltv_rn")
-    rows = with_row_number(rows, "income", tie="id", out="_inc_rn")
-    rows = with_rank(rows, "loan_amount", descending=True, out="exposure_rank")
+    # One scan finds range boundaries for all four orderings and the id tie-break;
+    # one projection assigns every row its range in each ordering.
+    rows = with_orderings(rows, [
+        dict(value="credit_score", kind="rank", out="_score_rank", total="_n"),
+        dict(value="ltv", descending=True, out="_ltv_rn"),
+        dict(value="income", out="_inc_rn"),
+        dict(value="loan_amount", descending=True, kind="rank", out="exposure_rank"),
+    ])
     pr = F.when(F.col("_n") <= 1, F.lit(0.0)).otherwise(
         ((F.col("_score_rank") - 1) / (F.col("_n") - 1)) * F.lit(100.0))
     return rows.select(
