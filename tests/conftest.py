@@ -1,3 +1,4 @@
+import datetime
 import math
 import os
 import tempfile
@@ -16,9 +17,6 @@ def sf_dir(sf: str = "sf0.01") -> str:
 @pytest.fixture(scope="session")
 def spark():
     from lendscope.session import build_session
-    from pyspark.sql import SparkSession
-
-    SparkSession.builder.master("local[*]").config("spark.sql.shuffle.partitions", "8")
     s = build_session("local[*]", shuffle_partitions=8)
     if not s.conf.get("lendscope.store.dir", None):
         s.conf.set("lendscope.store.dir", tempfile.mkdtemp(prefix="lendscope-test-store-"))
@@ -30,6 +28,8 @@ def _norm(v):
         if math.isnan(v):
             return ("nan",)
         return round(v, 6)
+    if isinstance(v, datetime.datetime) and v.tzinfo is not None:
+        v = v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
     if hasattr(v, "isoformat"):
         return v.isoformat()
     return v
