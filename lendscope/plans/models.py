@@ -23,9 +23,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.quantiles import exact_quantiles
+from ..operators.lookup import fits_broadcast
 from ..policy import DEFAULT_POLICY, RiskPolicy
-from .features import (FLAG_COLUMNS, RATIO_COLUMNS, category_code_map, class_counts,
-                       column_medians, numeric_columns, stratified_split, text_columns)
+from .features import (FLAG_COLUMNS, RATIO_COLUMNS, apply_category_codes, category_code_map,
+                       class_counts, column_medians, numeric_columns, stratified_split,
+                       text_columns)
 
 MODEL_NAMES = ("logit_c01", "boost_primary", "boost_balanced")
 
@@ -94,8 +96,13 @@ def candidate_features(loans: DataFrame) -> tuple[list[str], list[str]]:
 
 
 def _apply_codes(df: DataFrame, codes: DataFrame, texts: list[str]) -> DataFrame:
-    """Replace text columns by codes through one broadcast map lookup per column."""
-    # The code table has one row per distinct category value: small and bounded.
+    """Replace text columns by codes through one broadcast map lookup per column.
+
+    The code table has one row per distinct category value; when it is too
+    large to ship to every executor the codes are joined on by shuffle instead.
+    """
+    if not fits_broadcast(codes):
+        return apply_category_codes(df, codes, texts)
     maps = codes.groupBy("column_name").agg(
         F.map_from_entries(F.collect_list(F.struct("value", "code"))).alias("m"),
         F.count(F.lit(1)).alias("k"))
