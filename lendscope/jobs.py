@@ -294,12 +294,20 @@ def _stream_root(spark: SparkSession, job: str, source: str) -> str:
     return f"{S.store_dir(spark)}/streams/{job}/{digest}"
 
 
+def _publish_extract_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Classify the landed extract once and publish it split by failure reason.
+
+    The null-reason partition holds the typed versions; every other
+    partition is the quarantine of invalid lines.
+    """
+    lines = ingest.classified_lines(T.loan_extract(spark, base))
+    store.publish(lines, "extract_lines", partition_by=["reason"])
+    return store.read_current(spark, "extract_lines")
+
+
 def loan_extract_ingest(spark: SparkSession, base: str) -> DataFrame:
-    """Parse the landed extract; publish typed versions and the quarantine."""
-    extract = T.loan_extract(spark, base)
-    store.publish(ingest.extract_quarantine(extract), "extract_quarantine")
-    store.publish(ingest.loan_extract_ingest(extract), "extract_versions")
-    return store.read_current(spark, "extract_versions")
+    """Parse the landed extract; publish typed versions and the quarantine together."""
+    return ingest.valid_versions(_publish_extract_lines(spark, base))
 
 
 def extract_quarantine(spark: SparkSession, base: str) -> DataFrame:
@@ -308,9 +316,8 @@ def extract_quarantine(spark: SparkSession, base: str) -> DataFrame:
 
 def loan_book_upsert(spark: SparkSession, base: str) -> DataFrame:
     """Publish the refreshed loan book (and the quarantine of invalid lines)."""
-    extract = T.loan_extract(spark, base)
-    store.publish(ingest.extract_quarantine(extract), "extract_quarantine")
-    store.publish(ingest.loan_book_upsert(T.loan_book(spark, base), extract), "loan_book")
+    versions = ingest.valid_versions(_publish_extract_lines(spark, base))
+    store.publish(ingest.upsert_book(T.loan_book(spark, base), versions), "loan_book")
     return store.read_current(spark, "loan_book")
 
 
