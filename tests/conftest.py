@@ -68,6 +68,8 @@ def assert_same_rows(actual, expected, rel=1e-9):
         assert len(ra) == len(re_)
         for va, ve in zip(ra, re_):
             if isinstance(va, float) and isinstance(ve, (float, int)):
-                assert math.isclose(va, ve, rel_tol=rel, abs_tol=1e-6), (ra, re_)
+                # both sides were rounded to 6 decimals, so equal sums taken in a
+                # different order may sit one rounding step (1e-6) apart
+                assert math.isclose(va, ve, rel_tol=rel, abs_tol=1.5e-6), (ra, re_)
             else:
                 assert va == ve, (ra, re_)
