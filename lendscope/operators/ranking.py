@@ -38,6 +38,8 @@ def _default_buckets(df: DataFrame) -> int:
 
 def _bucket_index(df: DataFrame, src: str, out: str, bounds: Sequence[float]) -> DataFrame:
     """Add ``out`` = number of boundaries ≤ value (binary search, JVM-side)."""
+    if not bounds:  # no values to take boundaries from: everything is one range
+        return df.withColumn(out, F.lit(0))
     splits = [float("-inf")] + [float(b) for b in bounds] + [float("inf")]
     tmp = f"{out}_d"
     b = Bucketizer(splits=splits, inputCol=src, outputCol=tmp, handleInvalid="keep")

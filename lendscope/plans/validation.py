@@ -76,10 +76,10 @@ def _metrics(pts: DataFrame, group_by: Sequence[str]) -> DataFrame:
         F.max("P").alias("P"), F.max("N").alias("N"), F.max("rows").alias("rows"),
         # Twice the tie-aware pair count, summed exactly in integers.
         F.sum(F.col("neg").cast(big) * (F.col("tp") * 2 - F.col("pos")).cast(big)).alias("_auc_num"),
-        F.max(F.col("tp") / F.col("P") - F.col("fp") / F.col("N")).alias("_ks"),
+        F.max(F.try_divide("tp", "P") - F.try_divide("fp", "N")).alias("_ks"),
         F.max(F.struct(sep.alias("s"), F.col("predicted_pd").alias("t"),
                        F.col("tp").alias("tp"), F.col("fp").alias("fp"))).alias("_best"),
-        F.sum(F.col("pos") / F.col("P") * (F.col("tp") / (F.col("tp") + F.col("fp")))).alias("_ap"),
+        F.sum(F.try_divide("pos", "P") * (F.col("tp") / (F.col("tp") + F.col("fp")))).alias("_ap"),
     )
     auc = F.when(ok, F.col("_auc_num").cast("double")
                  / (F.lit(2.0) * F.col("P").cast("double") * F.col("N")))
