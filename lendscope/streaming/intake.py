@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import session as S
+from ..functions.dates import utc_day
 from ..plans.ingest import upsert_book
 from ..sources import extract as X
 
@@ -72,7 +73,7 @@ def score_monitor(spark: SparkSession, scores_path: str, root: str) -> DataFrame
     batch, so a replayed batch leaves the same table.
     """
     scores = _stream(spark, scores_path)
-    agg = scores.groupBy("model", F.to_date("scored_at").alias("score_day")).agg(
+    agg = scores.groupBy("model", utc_day("scored_at").alias("score_day")).agg(
         F.count(F.lit(1)).cast("bigint").alias("scored"),
         F.count(F.when(F.col("predicted_pd").isNull(), 1)).cast("bigint").alias("failed"),
         F.avg("predicted_pd").alias("mean_pd"),
@@ -89,16 +90,16 @@ def intake_monitor(spark: SparkSession, extract_path: str, root: str) -> DataFra
     """Lines, repeats, invalid lines and facilities per extraction day."""
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        (batch.groupBy(F.to_date("extracted_at").alias("extract_day"))
+        (batch.groupBy(utc_day("extracted_at").alias("extract_day"))
          .agg(F.count(F.lit(1)).alias("rows"))
          .write.mode("overwrite").parquet(f"{root}/rows/batch={batch_id}"))
-        classified = X.classify(batch)
+        classified = X.classify(batch).withColumn("raw_id", X.trimmed("raw_id"))
         X.quarantine_rows(classified).write.mode("overwrite").parquet(
             f"{root}/quarantine/batch={batch_id}")
         classified.select(
-            "extract_file", "line_no", F.to_date("extracted_at").alias("extract_day"),
-            F.col("reason").isNull().alias("valid"), X.parse_id().alias("fid"),
-            X.parse_whole("status").alias("st"),
+            "extract_file", "line_no", utc_day("extracted_at").alias("extract_day"),
+            F.col("reason").isNull().alias("valid"), X.parse_id("raw_id").alias("fid"),
+            F.col("status").alias("st"),
         ).write.mode("overwrite").parquet(f"{root}/lines/batch={batch_id}")
         batch.unpersist()
 
