@@ -11,7 +11,6 @@ the whole report stays one lazy plan.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
@@ -65,8 +64,3 @@ def approximate_quantiles(df: DataFrame, column: str, probs: Mapping[str, float]
                               F.array(*[F.lit(float(probs[n])) for n in names]), accuracy)
     row = df.where(F.col(column).isNotNull()).agg(arr.alias("_qa"))
     return row.select(*[F.col("_qa")[i].alias(n) for i, n in enumerate(names)])
-
-
-def accuracy_for(rank_error: float) -> int:
-    """percentile_approx accuracy giving a rank error at most ``rank_error`` × n."""
-    return int(math.ceil(1.0 / rank_error)) * 2

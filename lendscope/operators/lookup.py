@@ -9,7 +9,6 @@ regular shuffle join so a runaway lookup never lands whole on every executor.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 MAX_BROADCAST_ROWS = 200_000
 
@@ -17,8 +16,3 @@ MAX_BROADCAST_ROWS = 200_000
 def fits_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
     """True when ``df`` has at most ``max_rows`` rows (counts no more than max_rows + 1)."""
     return df.limit(max_rows + 1).count() <= max_rows
-
-
-def checked_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when it fits, otherwise unchanged."""
-    return F.broadcast(df) if fits_broadcast(df, max_rows) else df

@@ -23,7 +23,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.quantiles import exact_quantiles
-from ..operators.lookup import fits_broadcast
 from ..policy import DEFAULT_POLICY, RiskPolicy
 from .features import (FLAG_COLUMNS, RATIO_COLUMNS, apply_category_codes, category_code_map,
                        class_counts, column_medians, numeric_columns, stratified_split,
@@ -91,31 +90,7 @@ def _raw_features(loans: DataFrame, p25: float | None, p75: float | None) -> Dat
 def candidate_features(loans: DataFrame) -> tuple[list[str], list[str]]:
     """(numeric candidates, text columns to code): id, status and timestamps excluded."""
     nums = numeric_columns(loans) + ["units", *RATIO_COLUMNS, *FLAG_COLUMNS, "composite_risk_score"]
-    texts = [c for c in text_columns(loans) if c != "total_units"]
-    return nums, texts
-
-
-def _apply_codes(df: DataFrame, codes: DataFrame, texts: list[str]) -> DataFrame:
-    """Replace text columns by codes through one broadcast map lookup per column.
-
-    The code table has one row per distinct category value; when it is too
-    large to ship to every executor the codes are joined on by shuffle instead.
-    """
-    if not fits_broadcast(codes):
-        return apply_category_codes(df, codes, texts)
-    maps = codes.groupBy("column_name").agg(
-        F.map_from_entries(F.collect_list(F.struct("value", "code"))).alias("m"),
-        F.count(F.lit(1)).alias("k"))
-    wide = maps.agg(*[F.first(F.when(F.col("column_name") == c, F.col("m")), ignorenulls=True)
-                      .alias(f"_map_{c}") for c in texts],
-                    *[F.max(F.when(F.col("column_name") == c, F.col("k"))).alias(f"_k_{c}")
-                      for c in texts])
-    x = df.crossJoin(F.broadcast(wide))
-    x = x.withColumns({
-        c: F.coalesce(F.element_at(F.col(f"_map_{c}"), F.coalesce(F.col(c), F.lit("nan"))),
-                      F.col(f"_k_{c}")).cast("double")
-        for c in texts})
-    return x.drop(*[f"_map_{c}" for c in texts], *[f"_k_{c}" for c in texts])
+    return nums, text_columns(loans)
 
 
 def _clean(df: DataFrame, cols: list[str], medians: dict) -> DataFrame:
@@ -139,7 +114,7 @@ def fit_prep(loans: DataFrame) -> tuple[FeaturePrep, DataFrame]:
     nums, texts = candidate_features(loans)
     codes = category_code_map(loans, texts).select("column_name", "value", "code")
     codes = codes.cache()
-    coded = _apply_codes(raw, codes, texts)
+    coded = apply_category_codes(raw, codes, texts)
     feats = nums + texts
     inf_free = coded.withColumns({
         c: F.when(F.col(c).cast("double").isin(float("inf"), float("-inf")), F.lit(None))
@@ -154,7 +129,7 @@ def transform(prep: FeaturePrep, loans: DataFrame) -> DataFrame:
     """Model inputs for any loan rows with the fitted statistics (nothing refitted)."""
     raw = _raw_features(loans, prep.p25_income, prep.p75_rate)
     _, texts = candidate_features(loans)
-    coded = _apply_codes(raw, prep.codes, texts)
+    coded = apply_category_codes(raw, prep.codes, texts)
     cols = prep.features + prep.dropped
     return _clean(coded, cols, prep.medians).select("id", *[c for c in ["status"] if c in loans.columns],
                                                       *prep.features)
@@ -191,12 +166,19 @@ def assemble(prep: FeaturePrep, df: DataFrame) -> DataFrame:
                            handleInvalid="keep").transform(df)
 
 
-def model_feature_matrix(loans: DataFrame, settings: ModelSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Per facility: id, status, split and the cleaned numeric features (constants dropped)."""
+def prepare(loans: DataFrame, settings: ModelSettings = DEFAULT_SETTINGS) -> TrainedModels:
+    """The stratified split with its prepared features (constants dropped), no model fitted yet."""
     prep, matrix = fit_prep(loans)
     split = stratified_split(matrix, test_fraction=settings.test_fraction, seed=settings.seed)
-    prep = drop_constant(prep, split.where(F.col("split") == "train"))
-    return split.select("id", "status", "split", *prep.features)
+    split = split.checkpoint(eager=True)
+    train = split.where(F.col("split") == "train")
+    prep = fit_scaling(drop_constant(prep, train), train)
+    return TrainedModels(prep, {}, split.select("id", "status", "split", *prep.features))
+
+
+def model_feature_matrix(loans: DataFrame, settings: ModelSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Per facility: id, status, split and the cleaned numeric features (constants dropped)."""
+    return prepare(loans, settings).split
 
 
 def class_weight_column(train: DataFrame, scheme: str) -> F.Column:
@@ -215,7 +197,7 @@ def class_weight_column(train: DataFrame, scheme: str) -> F.Column:
 class TrainedModels:
     prep: FeaturePrep
     models: dict           # name -> fitted MLlib model
-    split: DataFrame       # id, status, split
+    split: DataFrame       # id, status, split and the prepared features
     path: str | None = None
 
 
@@ -236,7 +218,7 @@ def _fit_one(name: str, prep: FeaturePrep, train: DataFrame, settings: ModelSett
                             stepSize=settings.learning_rate, subsamplingRate=settings.row_sample,
                             featureSubsetStrategy=settings.feature_sample, seed=settings.seed,
                             maxBins=settings.primary_bins,
-                            checkpointInterval=settings.checkpoint_interval, cacheNodeIds=True)
+                            checkpointInterval=settings.checkpoint_interval)
     else:
         data = data.withColumn("weight", class_weight_column(train, "balanced"))
         gbt = GBTClassifier(featuresCol="features", labelCol="status", weightCol="weight",
@@ -244,7 +226,7 @@ def _fit_one(name: str, prep: FeaturePrep, train: DataFrame, settings: ModelSett
                             stepSize=settings.learning_rate, subsamplingRate=1.0,
                             featureSubsetStrategy="all", seed=settings.seed,
                             maxBins=settings.balanced_bins,
-                            checkpointInterval=settings.checkpoint_interval, cacheNodeIds=True)
+                            checkpointInterval=settings.checkpoint_interval)
     return gbt.fit(data)
 
 
@@ -276,20 +258,31 @@ def score(trained: TrainedModels, name: str, df: DataFrame) -> DataFrame:
                       vector_to_array("probability")[1].alias("predicted_pd"))
 
 
+def _training_rows(df: DataFrame, rows_per_task: int = 50_000) -> DataFrame:
+    """Cached rows in as few partitions as their number asks for.
+
+    Boosting runs a chain of short jobs over the same rows, so tasks that hold
+    next to nothing cost more than they save.
+    """
+    return df.coalesce(1 + df.count() // rows_per_task).cache()
+
+
+def fit_missing(trained: TrainedModels, names=MODEL_NAMES,
+                settings: ModelSettings = DEFAULT_SETTINGS) -> dict:
+    """Fit those of *names* that *trained* lacks on its training part, and add them to it."""
+    missing = [name for name in names if name not in trained.models]
+    if missing:
+        train = _training_rows(trained.split.where(F.col("split") == "train"))
+        trained.models |= fit_parallel({name: (trained.prep, train) for name in missing}, settings)
+        train.unpersist()
+    return {name: trained.models[name] for name in missing}
+
+
 def train_models(loans: DataFrame, settings: ModelSettings = DEFAULT_SETTINGS,
-                 names=MODEL_NAMES, save_to: str | None = None) -> TrainedModels:
+                 names=MODEL_NAMES) -> TrainedModels:
     """Fit preparation and the models on the training part of the stratified split."""
-    prep, matrix = fit_prep(loans)
-    split = stratified_split(matrix, test_fraction=settings.test_fraction, seed=settings.seed)
-    split = split.checkpoint(eager=True)
-    train = split.where(F.col("split") == "train")
-    prep = drop_constant(prep, train)
-    prep = fit_scaling(prep, train)
-    train = train.cache()
-    models = fit_parallel({name: (prep, train) for name in names}, settings)
-    trained = TrainedModels(prep, models, split.select("id", "status", "split", *prep.features))
-    if save_to:
-        save(trained, save_to)
+    trained = prepare(loans, settings)
+    fit_missing(trained, names, settings)
     return trained
 
 
@@ -305,32 +298,34 @@ def test_scores(trained: TrainedModels) -> DataFrame:
     return out
 
 
-def save(trained: TrainedModels, path: str) -> None:
-    """Persist models and preparation statistics so new facilities can be scored later."""
+def save_preparation(trained: TrainedModels, path: str) -> None:
+    """Persist the split, its features and the preparation statistics."""
     spark = trained.split.sparkSession
-    for name, m in trained.models.items():
-        m.write().overwrite().save(f"{path}/{name}")
     trained.prep.codes.write.mode("overwrite").parquet(f"{path}/prep_codes")
     meta = {k: getattr(trained.prep, k) for k in
             ("p25_income", "p75_rate", "medians", "features", "dropped", "means", "stds")}
     spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1).write.mode(
         "overwrite").text(f"{path}/prep_meta")
-    trained.split.select("id", "status", "split").write.mode("overwrite").parquet(f"{path}/split")
+    trained.split.write.mode("overwrite").parquet(f"{path}/split")
     trained.path = path
 
 
-def load(spark: SparkSession, path: str) -> TrainedModels:
+def load_preparation(spark: SparkSession, path: str) -> TrainedModels:
     meta = json.loads(spark.read.text(f"{path}/prep_meta").first()[0])
     prep = FeaturePrep(meta["p25_income"], meta["p75_rate"],
                        spark.read.parquet(f"{path}/prep_codes"), meta["medians"],
                        features=meta["features"], dropped=meta["dropped"],
                        means=meta["means"], stds=meta["stds"])
-    models = {}
-    for name in MODEL_NAMES:
-        loader = LogisticRegressionModel if name == "logit_c01" else GBTClassificationModel
-        models[name] = loader.load(f"{path}/{name}")
-    split = spark.read.parquet(f"{path}/split")
-    return TrainedModels(prep, models, split, path)
+    return TrainedModels(prep, {}, spark.read.parquet(f"{path}/split"), path)
+
+
+def save_model(model, path: str, name: str) -> None:
+    model.write().overwrite().save(f"{path}/{name}")
+
+
+def load_model(path: str, name: str):
+    loader = LogisticRegressionModel if name == "logit_c01" else GBTClassificationModel
+    return loader.load(f"{path}/{name}")
 
 
 def cross_validated_auc(loans: DataFrame, k: int = 5, settings: ModelSettings = DEFAULT_SETTINGS,
@@ -347,13 +342,15 @@ def cross_validated_auc(loans: DataFrame, k: int = 5, settings: ModelSettings =
     folds = folds.checkpoint(eager=True)
     preps, jobs = {}, {}
     for fold in range(1, k + 1):
-        train = folds.where(F.col("fold") != fold).cache()
+        train = _training_rows(folds.where(F.col("fold") != fold))
         p = FeaturePrep(prep.p25_income, prep.p75_rate, prep.codes, prep.medians,
                         features=list(prep.features))
         preps[fold] = fit_scaling(drop_constant(p, train), train)
         for name in names:
             jobs[(fold, name)] = (preps[fold], train)
     fitted = fit_parallel(jobs, settings)
+    for _, train in jobs.values():
+        train.unpersist()
     rows = []
     for fold in range(1, k + 1):
         test = folds.where(F.col("fold") == fold).withColumn("split", F.lit("test"))

@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import os
 import tempfile
-import uuid
 
 from pyspark.sql import SparkSession
 
@@ -82,14 +81,6 @@ def store_dir(spark: SparkSession) -> str:
     return root
 
 
-def new_run_dir(spark: SparkSession, name: str) -> str:
-    """A folder for one run of a job, unique so that runs never clash."""
-    return f"{store_dir(spark)}/{name}/run-{uuid.uuid4().hex[:12]}"
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so local folders can be inspected with os."""
-    return path[5:] if path.startswith("file:") else path
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -116,16 +107,6 @@ def rename(spark: SparkSession, src: str, dst: str) -> bool:
     return bool(fs.rename(s, jvm.org.apache.hadoop.fs.Path(dst)))
 
 
-def list_dirs(spark: SparkSession, path: str) -> list[str]:
-    """Names of the sub-folders of a folder (empty when it does not exist)."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(conf)
-    if not fs.exists(p):
-        return []
-    return sorted(st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory())
-
 
 def list_files(spark: SparkSession, path: str) -> list[str]:
     """Names of the files directly in a folder (empty when it does not exist)."""
@@ -165,7 +146,3 @@ def read_marker(spark: SparkSession, path: str) -> str | None:
         line = reader.readLine()
     reader.close()
     return "\n".join(lines)
-
-
-def env_flag(name: str) -> bool:
-    return os.environ.get(name, "").lower() in {"1", "true", "yes"}

@@ -37,7 +37,8 @@ def publish(df: DataFrame, name: str, partition_by: list[str] | None = None) ->
     stamp = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     tmp = f"{root}/{POINTER}/.{stamp}.tmp"
     S.write_marker(spark, tmp, version)
-    S.rename(spark, tmp, f"{root}/{POINTER}/{stamp}")
+    if not S.rename(spark, tmp, f"{root}/{POINTER}/{stamp}"):
+        raise OSError(f"readers of {name} could not be switched to {version}")
     return f"{root}/{version}"
 
 
