@@ -14,9 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from . import session as S
-from .plans import (dashboard, explain, explore, features, ingest, models, profile, reports,
+from .plans import (dashboard, explain, explore, features, ingest, models, monitoring, profile,
+                    provisions, reports,
                     suites, tiers, validation)
-from .sources import store
+from .sources import extract as X
+from .sources import loans_csv, store
 from .sources import tables as T
 from .streaming import intake
 
@@ -300,14 +302,14 @@ def _publish_extract_lines(spark: SparkSession, base: str) -> DataFrame:
     The null-reason partition holds the typed versions; every other
     partition is the quarantine of invalid lines.
     """
-    lines = ingest.classified_lines(T.loan_extract(spark, base))
+    lines = X.classify(T.loan_extract(spark, base))
     store.publish(lines, "extract_lines", partition_by=["reason"])
     return store.read_current(spark, "extract_lines")
 
 
 def loan_extract_ingest(spark: SparkSession, base: str) -> DataFrame:
     """Parse the landed extract; publish typed versions and the quarantine together."""
-    return ingest.valid_versions(_publish_extract_lines(spark, base))
+    return X.typed_versions(_publish_extract_lines(spark, base))
 
 
 def extract_quarantine(spark: SparkSession, base: str) -> DataFrame:
@@ -316,7 +318,7 @@ def extract_quarantine(spark: SparkSession, base: str) -> DataFrame:
 
 def loan_book_upsert(spark: SparkSession, base: str) -> DataFrame:
     """Publish the refreshed loan book (and the quarantine of invalid lines)."""
-    versions = ingest.valid_versions(_publish_extract_lines(spark, base))
+    versions = X.typed_versions(_publish_extract_lines(spark, base))
     store.publish(ingest.upsert_book(T.loan_book(spark, base), versions), "loan_book")
     return store.read_current(spark, "loan_book")
 
@@ -357,6 +359,42 @@ def streaming_intake_monitor(spark: SparkSession, base: str) -> DataFrame:
     return intake.intake_monitor(spark, path, _stream_root(spark, "intake_monitor", path))
 
 
+def loan_csv_load(spark: SparkSession, base: str) -> DataFrame:
+    """Load a raw CSV export; publish the typed book and the invalid records."""
+    records = loans_csv.parse_csv_lines(T.read_table(spark, base, "loan_csv"))
+    store.publish(records.where(F.col("reason").isNotNull()).select("line_no", "reason"), "csv_quarantine")
+    store.publish(loans_csv.latest_records(records), "csv_book")
+    return store.read_current(spark, "csv_book")
+
+
+# Provisions and monitoring -------------------------------------------------------
+
+def full_book_provision_run(spark: SparkSession, base: str) -> DataFrame:
+    """Provision every facility and publish the ledger."""
+    store.publish(provisions.full_book_provision_run(T.loan_book(spark, base), T.pd_scores(spark, base)),
+                  "provision_ledger")
+    return store.read_current(spark, "provision_ledger")
+
+
+def provision_rollforward(spark: SparkSession, base: str) -> DataFrame:
+    book = T.loan_book(spark, base)
+    return provisions.provision_rollforward(book, ingest.loan_book_upsert(book, T.loan_extract(spark, base)))
+
+
+def early_warning_alerts(spark: SparkSession, base: str) -> DataFrame:
+    return monitoring.early_warning_alerts(
+        T.loan_book(spark, base), ingest.loan_extract_ingest(T.loan_extract(spark, base)))
+
+
+def fair_lending_review(spark: SparkSession, base: str) -> DataFrame:
+    return monitoring.fair_lending_review(T.loan_book(spark, base), T.pd_scores(spark, base))
+
+
+def model_drift_by_vintage(spark: SparkSession, base: str) -> DataFrame:
+    return monitoring.model_drift_by_vintage(
+        T.pd_scores(spark, base), T.loan_book(spark, base), T.model_catalog(spark, base))
+
+
 # Default models ----------------------------------------------------------------
 
 _TRAINED: dict = {}
@@ -366,29 +404,34 @@ def _digest(text: str) -> str:
     return hashlib.sha1(text.encode("utf-8")).hexdigest()[:12]
 
 
-def trained_models(spark: SparkSession, base: str, /) -> models.TrainedModels:
-    """The three default models for a book, trained once and kept in the store.
+def trained_models(spark: SparkSession, base: str, /,
+                   names: tuple[str, ...] = models.MODEL_NAMES) -> models.TrainedModels:
+    """The named default models for the current book, each fitted once and kept in the store.
 
-    A finished training run leaves a completion marker; a later call (or a
-    restarted job) loads the saved models instead of training again, and an
-    unfinished run is trained again from scratch.
+    The folder is named by what the book holds, so a changed book gets a new split
+    and new models.  Preparation and each model leave a completion marker; a
+    later call or a restarted job loads what is complete and fits only the rest.
     """
-    key = (spark.sparkContext.applicationId, S.store_dir(spark), base)
-    if key in _TRAINED:
-        return _TRAINED[key]
-    path = f"{S.store_dir(spark)}/models/{_digest(base)}"
-    marker = f"{path}/_COMPLETE"
-    if S.exists(spark, marker):
-        trained = models.load(spark, path)
-    else:
-        trained = models.train_models(T.loan_book(spark, base), save_to=path)
-        S.write_marker(spark, marker, "complete")
-    _TRAINED[key] = trained
-    return trained
-
-
-def _test_scores(spark: SparkSession, base: str) -> DataFrame:
-    return models.test_scores(trained_models(spark, base))
+    loans = T.loan_book(spark, base)
+    state = loans.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*sorted(loans.columns)).cast("decimal(38,0)"))).first()
+    path = f"{S.store_dir(spark)}/models/{_digest(f'{sorted(loans.dtypes)} {state[0]} {state[1]}')}"
+    key = (spark.sparkContext.applicationId, path)
+    if key not in _TRAINED:
+        if S.exists(spark, f"{path}/_PREPARED"):
+            _TRAINED[key] = models.load_preparation(spark, path)
+        else:
+            prepared = models.prepare(loans)
+            models.save_preparation(prepared, path)
+            S.write_marker(spark, f"{path}/_PREPARED", "complete")
+            _TRAINED[key] = prepared
+    trained = _TRAINED[key]
+    for name in names:
+        if name not in trained.models and S.exists(spark, f"{path}/_COMPLETE_{name}"):
+            trained.models[name] = models.load_model(path, name)
+    for name, model in models.fit_missing(trained, names).items():
+        models.save_model(model, path, name)
+        S.write_marker(spark, f"{path}/_COMPLETE_{name}", "complete")
+    return models.TrainedModels(trained.prep, {n: trained.models[n] for n in names}, trained.split, path)
 
 
 def default_model_training(spark: SparkSession, base: str) -> DataFrame:
@@ -404,8 +447,8 @@ def default_model_training(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _one_model(spark: SparkSession, base: str, name: str) -> DataFrame:
-    return (_test_scores(spark, base).where(F.col("model") == name)
-            .select("id", "predicted_pd", "actual_status"))
+    return models.test_scores(trained_models(spark, base, (name,))).select(
+        "id", "predicted_pd", "actual_status")
 
 
 def logistic_default_model(spark: SparkSession, base: str) -> DataFrame:
@@ -422,7 +465,7 @@ def balanced_boosted_default_model(spark: SparkSession, base: str) -> DataFrame:
 
 def model_feature_matrix(spark: SparkSession, base: str) -> DataFrame:
     """The cleaned model inputs per facility, with its part of the split."""
-    return trained_models(spark, base).split
+    return trained_models(spark, base, ()).split
 
 
 def batch_score_facilities(spark: SparkSession, base: str) -> DataFrame:
@@ -444,7 +487,7 @@ def stratified_cross_validation(spark: SparkSession, base: str) -> DataFrame:
 
 def _attributions(spark: SparkSession, base: str) -> DataFrame:
     """Attributions of the primary model's held-out scores, computed once per trained model."""
-    trained = trained_models(spark, base)
+    trained = trained_models(spark, base, ("boost_primary",))
     path = f"{trained.path}/attributions"
     if not S.exists(spark, f"{path}/_SUCCESS"):
         model = trained.models["boost_primary"]
@@ -468,7 +511,7 @@ def feature_importance(spark: SparkSession, base: str) -> DataFrame:
 
 
 def adverse_action_reasons(spark: SparkSession, base: str) -> DataFrame:
-    scores = _test_scores(spark, base).where(F.col("model") == "boost_primary")
+    scores = models.test_scores(trained_models(spark, base, ("boost_primary",)))
     return explain.adverse_action_reasons(_attributions(spark, base), scores)
 
 

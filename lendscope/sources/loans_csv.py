@@ -38,3 +38,30 @@ def read_loans_csv(spark: SparkSession, path: str) -> DataFrame:
     text = raw.select(*[F.col(f"`{found[c]}`").alias(c) for c in LOAN_COLUMNS])
     trimmed = text.select(*[X.trimmed(c).alias(c) for c in LOAN_COLUMNS])
     return trimmed.select(*X.typed_columns(X.EXPONENT_DECIMAL))
+
+
+def parse_csv_lines(lines: DataFrame) -> DataFrame:
+    """CSV records (line_no, line) without a header row of their own, typed and checked.
+
+    A record holds the 34 loan columns in order; a field in double quotes may hold
+    commas, and "" in it is one quote mark.  Records that repeat the header are left
+    out.  Gives line_no, ``reason`` (null when valid) and the typed columns.
+    """
+    # With a comma in front, every field starts with one.
+    found = F.regexp_extract_all(F.concat(F.lit(","), "line"), F.lit(r',("(?:[^"]|"")*"|[^,]*)'), F.lit(1))
+    fields = F.transform(found, lambda f: F.when(
+        f.startswith('"'), F.replace(F.regexp_replace(f, '^"|"$', ""), F.lit('""'), F.lit('"'))).otherwise(f))
+    split = lines.select("line_no", fields.alias("fields"))
+    named = split.select("line_no", F.size("fields").alias("n_fields"), *[
+        F.get("fields", F.lit(i)).alias(c) for i, c in enumerate(LOAN_COLUMNS)])
+    trimmed = named.select("line_no", "n_fields", *[X.trimmed(c).alias(c) for c in LOAN_COLUMNS])
+    records = trimmed.where(F.lower("id").isNull() | (F.lower("id") != "id"))
+    reason = F.when(F.col("n_fields") != len(LOAN_COLUMNS), F.lit("field_count")).otherwise(X.failure_reason())
+    return records.select("line_no", reason.alias("reason"), *X.typed_columns())
+
+
+def latest_records(records: DataFrame) -> DataFrame:
+    """The valid record of greatest line_no for each id."""
+    rest = [c for c in LOAN_COLUMNS if c != "id"]
+    return (records.where(F.col("reason").isNull()).groupBy("id")
+            .agg(F.max_by(F.struct(*rest), "line_no").alias("record")).select("id", "record.*"))

@@ -1,23 +1,22 @@
 """Category codes give the same model inputs whether the code map is broadcast or shuffled."""
 
 from conftest import sf_dir
-from lendscope.operators.lookup import checked_broadcast, fits_broadcast
-from lendscope.plans import features, models
+from lendscope.operators import lookup
+from lendscope.plans import features
 from lendscope.sources import tables
 
 
 def test_fits_broadcast_counts_only_up_to_the_bound(spark):
     df = spark.range(10)
-    assert fits_broadcast(df, 10)
-    assert not fits_broadcast(df, 9)
-    plan = checked_broadcast(df, 9).join(spark.range(5), "id")._jdf.queryExecution().toString()
-    assert "broadcast" not in plan.lower().split("== physical plan ==")[0]
+    assert lookup.fits_broadcast(df, 10)
+    assert not lookup.fits_broadcast(df, 9)
 
 
-def test_map_lookup_and_join_lookup_agree(spark):
-    book = tables.loan_book(spark, sf_dir("odd"))
+def test_broadcast_and_shuffled_code_maps_agree(spark, monkeypatch):
+    book = tables.loan_book(spark, sf_dir("odd")).select("id", "region", "loan_purpose", "total_units")
     codes = features.category_code_map(book)
-    texts = sorted(r[0] for r in codes.select("column_name").distinct().collect())
-    by_map = models._apply_codes(book, codes, texts).orderBy("id").toPandas()
-    by_join = features.apply_category_codes(book, codes, texts).orderBy("id").toPandas()
-    assert by_map.equals(by_join)
+    texts = ["region", "loan_purpose", "total_units"]
+    small = features.apply_category_codes(book, codes, texts).orderBy("id").toPandas()
+    monkeypatch.setattr(features, "fits_broadcast", lambda df: False)
+    large = features.apply_category_codes(book, codes, texts).orderBy("id").toPandas()
+    assert small.equals(large)
