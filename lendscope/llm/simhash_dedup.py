@@ -150,7 +150,7 @@ def near_links(prints: DataFrame, distance: int = MAX_DISTANCE) -> DataFrame:
     open_groups = prints.select("print", F.lit(0).cast("long").alias("mask"))
     masks = [0]
     while masks:
-        finer = {_signed(m): [_signed(x) for x in _blocks(m % 2 ** 64, distance + 1)] for m in masks}
+        finer = {m: [_signed(x) for x in _blocks(m % 2 ** 64, distance + 1)] for m in masks}
         next_masks = F.create_map(*[F.lit(x) for m, new in finer.items() for x in (m, new)])
         dealt = open_groups.select("print", F.explode(next_masks[F.col("mask")]).alias("mask"))
         dealt = dealt.withColumn("block", F.col("print").bitwiseAND(F.col("mask")))
