@@ -164,33 +164,50 @@ def decode(ids: Column, ranks_file: str | None = None) -> Column:
     return texts(ids)
 
 
-def round_trip(text: Column, ranks_file: str | None = None, with_ids: bool = False) -> Column:
+def _digests(codec: BytePairCodec, ids: bytes) -> tuple[int, str, str]:
+    return len(ids) // 4, sha256(ids).hexdigest(), sha256(codec.decode(ids)).hexdigest()
+
+
+def round_trip(text: Column, ranks_file: str | None = None) -> Column:
     """Encode a text, decode the ids, and return the digests of both.
 
     Gives a struct of n_tokens, ids_sha256 (ids as little-endian unsigned 32-bit
-    integers), decoded_sha256 and token_ids, which are null unless asked for.
+    integers) and decoded_sha256.  Only digests leave the task.
     """
     ranks = _read(ranks_file or default_ranks_file())
 
-    @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string, token_ids array<int>")
+    @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
     def digests(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         codec = _codec(ranks)
         for texts in batches:
-            rows = [(len(ids) // 4, sha256(ids).hexdigest(), sha256(codec.decode(ids)).hexdigest(),
-                     np.frombuffer(ids, "<i4") if with_ids else None)
-                    for ids in codec.encode(texts.fillna(""))]
-            yield pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256", "token_ids"])
+            yield pd.DataFrame([_digests(codec, ids) for ids in codec.encode(texts.fillna(""))],
+                               columns=["n_tokens", "ids_sha256", "decoded_sha256"])
 
     return digests(text)
 
 
 def encoded_documents(docs: DataFrame, ranks_file: str | None = None) -> DataFrame:
     """One row per document: its token ids, and the digests of ids and decoded bytes."""
-    return docs.select("doc_id", round_trip(docs["text"], ranks_file, with_ids=True).alias("codec")).select(
-        "doc_id", "codec.*")
+    ranks = _read(ranks_file or default_ranks_file())
+    columns = ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "token_ids"]
+
+    def encode_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        codec = _codec(ranks)
+        for batch in batches:
+            for start in range(0, len(batch), 500):  # token ids take more room than their text
+                part = batch.iloc[start:start + 500]
+                rows = [(*_digests(codec, ids), np.frombuffer(ids, "<i4")) for ids in codec.encode(part["text"].fillna(""))]
+                found = pd.DataFrame(rows, columns=columns[1:])
+                found.insert(0, "doc_id", part["doc_id"].to_numpy())
+                yield found
+
+    # As text, ids stay exact where some are null.
+    encoded = docs.select(F.col("doc_id").cast("string"), "text").mapInPandas(
+        encode_rows, "doc_id string, n_tokens long, ids_sha256 string, decoded_sha256 string, token_ids array<int>")
+    return encoded.withColumn("doc_id", F.col("doc_id").cast(docs.schema["doc_id"].dataType))
 
 
 def byte_pair_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """One row per document: its number of tokens and the digests of ids and decoded bytes."""
     docs = documents(spark, folder)
-    return docs.select("doc_id", round_trip(docs["text"]).alias("codec")).select("doc_id", "codec.*").drop("token_ids")
+    return docs.select("doc_id", round_trip(docs["text"]).alias("codec")).select("doc_id", "codec.*")

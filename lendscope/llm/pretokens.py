@@ -21,12 +21,13 @@ class StretchCache:
     """Looks up the result of every stretch of a text.
 
     *solve* maps a list of distinct words to their results, *join* combines the
-    results of a stretch's words, and *split* cuts a stretch into words.  At most
-    about *limit* results are kept, which bounds memory and changes no result.
+    results of a stretch's words, and *split* cuts a stretch into words.  Beyond
+    *limit* results only those of the latest texts are kept, which bounds memory and
+    changes no result.
     """
 
     def __init__(self, solve: Callable[[list[str]], Iterable], join: Callable[[Iterable], object],
-                 split: Callable[[str], list[str]] = split_words, limit: int = 800_000):
+                 split: Callable[[str], list[str]] = split_words, limit: int = 400_000):
         self._solve, self._join, self._split, self._limit = solve, join, split, limit
         self._known: dict[str, object] = {}
 
@@ -48,8 +49,8 @@ class StretchCache:
             split = [parts if loose.isdisjoint(parts) else _between_words(text)
                      for text, parts in zip(texts, split)]
             seen = set().union(*split)
-        if len(self._known) > self._limit:
-            self._known.clear()
+        if len(self._known) > self._limit:  # common words are in every group of texts
+            self._known = {s: self._known[s] for s in seen.intersection(self._known)}
         self._learn(seen.difference(self._known))
         for parts in split:
             yield list(map(self._known.__getitem__, parts))
