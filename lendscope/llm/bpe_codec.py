@@ -40,7 +40,7 @@ class BytePairCodec:
     its id.  Special tokens are not known: their strings are ordinary text.
     """
 
-    def __init__(self, ranks: bytes):
+    def __init__(self, ranks: bytes, kept_words: int = 800_000):
         lines = map(bytes.split, ranks.splitlines())
         self._ids = {base64.b64decode(token): int(rank) for token, rank in lines}
         self._tokens = {rank: token for token, rank in self._ids.items()}
@@ -52,7 +52,7 @@ class BytePairCodec:
             for cut in range(1, len(token))
             if (left := self._ids.get(token[:cut])) is not None
             and (right := self._ids.get(token[cut:])) is not None}
-        self._stretches = StretchCache(self.replay, b"".join)
+        self._stretches = StretchCache(self.replay, b"".join, limit=kept_words)
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
@@ -126,9 +126,9 @@ class BytePairCodec:
             ids[i:i + 2] = [rank]
 
 
-@lru_cache(maxsize=2)
-def _codec(ranks: bytes) -> BytePairCodec:
-    return BytePairCodec(ranks)  # kept for the later tasks of a worker process
+@lru_cache(maxsize=1)
+def _codec(ranks: bytes, **options: int) -> BytePairCodec:
+    return BytePairCodec(ranks, **options)  # kept for the later tasks of a worker process
 
 
 def _read(path: str) -> bytes:
@@ -186,13 +186,16 @@ def round_trip(text: Column, ranks_file: str | None = None) -> Column:
     return digests(text)
 
 
-def encoded_documents(docs: DataFrame, ranks_file: str | None = None) -> DataFrame:
-    """One row per document: its token ids, and the digests of ids and decoded bytes."""
+def encoded_documents(docs: DataFrame, ranks_file: str | None = None, kept_words: int = 400_000) -> DataFrame:
+    """One row per document: its token ids, and the digests of ids and decoded bytes.
+
+    *kept_words* results stay in each Python worker: more save time and take memory.
+    """
     ranks = _read(ranks_file or default_ranks_file())
     columns = ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "token_ids"]
 
     def encode_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        codec = _codec(ranks)
+        codec = _codec(ranks, kept_words=kept_words)
         for batch in batches:
             for start in range(0, len(batch), 500):  # token ids take more room than their text
                 part = batch.iloc[start:start + 500]
