@@ -1,3 +1,5 @@
+"""Small tables with odd rows, and plain versions of the word rules, for the operator tests."""
+
 import hashlib
 import re
 
@@ -25,12 +27,6 @@ def plain_words(text: str | None) -> list[str]:
     return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", ascii_lower(text))
 
 
-@pytest.fixture(scope="session")
-def spark():
-    from lendscope.session import build_session
-    return build_session("local[*]", shuffle_partitions=8)
-
-
 @pytest.fixture(scope="session")
 def docs(spark):
     """Odd texts, each twice under other ids, with a null id, a repeated row and a column named like an output."""

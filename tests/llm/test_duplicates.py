@@ -5,7 +5,7 @@ import random
 
 import numpy as np
 import pytest
-from conftest import ascii_lower, rows, sha
+from samples import ascii_lower, docs, no_docs, rows, sha
 
 from lendscope.llm import exact_dedup, simhash_dedup, substring_dedup
 from lendscope.llm.components import connected_components

@@ -3,8 +3,8 @@
 import hashlib
 
 import pytest
-from conftest import plain_words, rows, sha
 from pyspark.sql import functions as F
+from samples import docs, no_docs, plain_words, rows, sha
 
 from lendscope.llm import chat_format, decontamination, license_scan, quality, sharding
 

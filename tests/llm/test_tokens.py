@@ -6,7 +6,7 @@ import random
 import numpy as np
 import tiktoken
 import tokenizers
-from conftest import ODD_TEXTS, rows, sha
+from samples import ODD_TEXTS, docs, no_docs, rows, sha
 
 from lendscope.llm import bpe_codec, token_count
 from lendscope.llm.pretokens import SPLIT_PATTERN, StretchCache, split_words
