@@ -9,14 +9,14 @@ session's store folder (see :mod:`lendscope.session`).
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from . import session as S
 from .plans import (dashboard, explain, explore, features, ingest, models, monitoring, profile,
-                    provisions, reports,
-                    suites, tiers, validation)
+                    provisions, reports, scorecard, suites, tiers, validation)
 from .sources import extract as X
 from .sources import loans_csv, store
 from .sources import tables as T
@@ -395,6 +395,18 @@ def model_drift_by_vintage(spark: SparkSession, base: str) -> DataFrame:
         T.pd_scores(spark, base), T.loan_book(spark, base), T.model_catalog(spark, base))
 
 
+def monthly_board_pack(spark: SparkSession, base: str) -> DataFrame:
+    return monitoring.monthly_board_pack(
+        T.loan_book(spark, base), ingest.loan_extract_ingest(T.loan_extract(spark, base)))
+
+
+def composite_scorecard(spark: SparkSession, base: str) -> DataFrame:
+    """Build the points scorecard and publish every facility's total points."""
+    card, totals = scorecard.composite_scorecard(T.loan_book(spark, base))
+    store.publish(totals, "facility_points")
+    return card
+
+
 # Default models ----------------------------------------------------------------
 
 _TRAINED: dict = {}
@@ -481,6 +493,32 @@ def batch_score_facilities(spark: SparkSession, base: str) -> DataFrame:
     return store.read_current(spark, "facility_scores").select("model", "id", "predicted_pd")
 
 
+PROTECTED_ATTRIBUTES = ("gender", "age")
+
+
+def model_without_protected_attributes(spark: SparkSession, base: str) -> DataFrame:
+    """Compare the primary model with one that never sees protected attributes, and save that one.
+
+    The table restricted_model names the folder of the saved model; restricted_model_metrics
+    holds AUC and Gini of both.
+    """
+    trained = models.train_apart(T.loan_book(spark, base), {"full": (), "restricted": PROTECTED_ATTRIBUTES})
+    path = f"{S.store_dir(spark)}/models/restricted-{uuid.uuid4().hex[:12]}"
+    models.save_preparation(trained["restricted"], path)
+    models.save_model(trained["restricted"].models["boost_primary"], path, "boost_primary")
+    store.publish(spark.createDataFrame([(path,)], "path string"), "restricted_model")
+
+    full, restricted = [models.test_scores(trained[v]) for v in ("full", "restricted")]
+    both = full.select("id", "actual_status", F.col("predicted_pd").alias("full_pd")).join(
+        restricted.select("id", F.col("predicted_pd").alias("restricted_pd")), "id")
+    store.publish(both, "restricted_model_scores")
+    scores = store.read_current(spark, "restricted_model_scores")
+    by_model = scores.select("id", "actual_status", F.inline(F.array(*[
+        F.struct(F.lit(v).alias("model"), F.col(f"{v}_pd").alias("predicted_pd")) for v in trained])))
+    store.publish(validation.roc_auc_gini(by_model), "restricted_model_metrics")
+    return scores
+
+
 def stratified_cross_validation(spark: SparkSession, base: str) -> DataFrame:
     return models.cross_validated_auc(T.loan_book(spark, base))
 

@@ -259,12 +259,13 @@ def score(trained: TrainedModels, name: str, df: DataFrame) -> DataFrame:
 
 
 def _training_rows(df: DataFrame, rows_per_task: int = 50_000) -> DataFrame:
-    """Cached rows in as few partitions as their number asks for.
+    """Cached rows in as few partitions as their number asks for, ordered by id.
 
     Boosting runs a chain of short jobs over the same rows, so tasks that hold
-    next to nothing cost more than they save.
+    next to nothing cost more than they save.  Its row samples follow the order of
+    the rows; a fixed order gives the same rows the same model.
     """
-    return df.coalesce(1 + df.count() // rows_per_task).cache()
+    return df.repartition(1 + df.count() // rows_per_task, "id").sortWithinPartitions("id").cache()
 
 
 def fit_missing(trained: TrainedModels, names=MODEL_NAMES,
@@ -286,6 +287,28 @@ def train_models(loans: DataFrame, settings: ModelSettings = DEFAULT_SETTINGS,
     return trained
 
 
+def train_apart(loans: DataFrame, excluded: dict[str, tuple[str, ...]], name: str = "boost_primary",
+                settings: ModelSettings = DEFAULT_SETTINGS) -> dict[str, TrainedModels]:
+    """One model per entry of *excluded*, each without the loan columns named there.
+
+    Everything, preparation included, is fitted on the training part of the split
+    alone, so a held-out facility influences nobody's score but its own.
+    """
+    split = stratified_split(loans, test_fraction=settings.test_fraction, seed=settings.seed).checkpoint()
+    prepared = {}
+    for version, columns in excluded.items():
+        rows = split.drop(*columns)
+        prep, matrix = fit_prep(rows.where("split = 'train'").drop("split"))
+        train = _training_rows(matrix)
+        prep = drop_constant(prep, train)
+        test = transform(prep, rows.where("split = 'test'").drop("split")).withColumn("split", F.lit("test"))
+        prepared[version, name] = prep, train, test
+    fitted = fit_parallel({key: (prep, train) for key, (prep, train, _) in prepared.items()}, settings)
+    for _, train, _ in prepared.values():
+        train.unpersist()
+    return {key[0]: TrainedModels(prep, {name: fitted[key]}, test) for key, (prep, _, test) in prepared.items()}
+
+
 def test_scores(trained: TrainedModels) -> DataFrame:
     """Scores of every model on the held-out part: model, id, predicted_pd, actual_status."""
     test = trained.split.where(F.col("split") == "test")

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import utc_day
+from ..functions.numeric import pct
 from ..functions.quantiles import exact_quantiles
 from ..policy import DEFAULT_POLICY, RiskPolicy
 from ..sources.extract import version_order
@@ -106,3 +107,48 @@ def model_drift_by_vintage(scores: DataFrame, loans: DataFrame, catalog: DataFra
     psi = F.when(F.col("base").isNotNull(), F.aggregate(F.sequence(F.lit(0), F.size("edges")), F.lit(0.0), part))
     return both.select("model", "year", "training_year", "scored",
                        (F.col("pd") / F.col("scored")).alias("mean_pd"), psi.alias("psi"))
+
+
+def monthly_board_pack(loans: DataFrame, versions: DataFrame) -> DataFrame:
+    """Size, default rate and default movements of the book at the end of each month of the extract.
+
+    Only the last version of a facility in a month changes the month-end book.  Each such
+    change adds to or takes from the totals, so no month's book is ever built in full.
+    """
+    state = F.struct("status", F.coalesce("loan_amount", F.lit(0.0)).alias("exposure"))
+    changes = versions.withColumn("month", F.trunc(utc_day("extracted_at"), "month")).groupBy("id", "month").agg(
+        F.max_by(state, version_order()).alias("now"))
+    # One row for each month in which a facility was restated.
+    earlier = F.lag("now").over(Window.partitionBy("id").orderBy("month"))
+    moved = changes.join(loans.select("id", state.alias("book")), "id", "left").select(
+        "month", "now", F.coalesce(earlier, "book").alias("was"))
+    is_new, defaulted = F.col("was").isNull(), F.col("now.status") == 1
+    was_defaulted = F.coalesce(F.col("was.status") == 1, F.lit(False))
+
+    def totals(book: str) -> dict[str, Column]:
+        exposure = F.coalesce(F.col(f"{book}.exposure"), F.lit(0.0))
+        bad = F.coalesce((F.col(f"{book}.status") == 1).cast("int"), F.lit(0))
+        return {"facilities": F.col(book).isNotNull().cast("int"), "defaults": bad,
+                "exposure_usd": exposure, "bad_exposure": bad * exposure}
+
+    now, was = totals("now"), totals("was")
+    monthly = moved.groupBy("month").agg(
+        *[F.sum(now[c] - was[c]).alias(c) for c in now],
+        F.count(F.when(is_new, 1)).alias("new_facilities"),
+        F.count(F.when(~is_new & defaulted & ~was_defaulted, 1)).alias("new_defaults"),
+        F.count(F.when(~defaulted & was_defaulted, 1)).alias("cured"))
+    opening = loans.select(state.alias("book")).agg(
+        *[F.coalesce(F.sum(v), F.lit(0)).alias(f"opening_{c}") for c, v in totals("book").items()])
+    # From here on there is one row for each month.
+    months = Window.orderBy("month")
+    so_far = months.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    last = F.coalesce(F.add_months(F.lead("month").over(months), -1), "month")
+    book = monthly.crossJoin(F.broadcast(opening)).select(
+        F.col("month").alias("restated"), F.sequence("month", last, F.expr("interval 1 month")).alias("months"),
+        *[(F.col(f"opening_{c}") + F.sum(c).over(so_far)).alias(c) for c in now],
+        "new_facilities", "new_defaults", "cured").withColumn("month", F.explode("months"))
+    quiet = F.col("month") != F.col("restated")
+    return book.select(
+        "month", "facilities", "defaults", "exposure_usd", pct("defaults", "facilities").alias("default_rate_pct"),
+        pct("bad_exposure", "exposure_usd").alias("exposure_weighted_rate_pct"),
+        *[F.when(quiet, 0).otherwise(F.col(c)).alias(c) for c in ("new_facilities", "new_defaults", "cured")])
