@@ -20,6 +20,7 @@ per model), sharing the range boundaries.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.ml.feature import Bucketizer
@@ -75,19 +76,16 @@ def _with_ranges(df: DataFrame, value: str, descending: bool, tie: str | None,
         quantiles = [-q for q in reversed(raw)] if descending else list(raw)
     else:
         quantiles = keyed.approxQuantile(n["key"], probs, 1.0 / (4 * buckets)) if probs else []
-    bounds = sorted(set(quantiles))
-    hot = sorted({q for q in quantiles if quantiles.count(q) > 1})
+    share = Counter(quantiles)  # a value that repeats holds as many ranges' worth of rows
+    bounds = sorted(share)
 
     keyed = _bucket_index(keyed, n["key"], n["le"], bounds)
+    member, at = F.lit(False), F.greatest(F.col(n["le"]), F.lit(1))
     if bounds:
-        arr = F.array(*[F.lit(float(b)) for b in bounds])
-        member = ((F.col(n["le"]) > 0)
-                  & (F.element_at(arr, F.greatest(F.col(n["le"]), F.lit(1))) == F.col(n["key"])))
-    else:
-        member = F.lit(False)
-    keyed = keyed.withColumn(n["vb"], F.col(n["le"]) * 2 - member.cast("int")).drop(n["le"])
-
-    if hot and tie is not None:
+        found = F.element_at(F.array(*[F.lit(float(b)) for b in bounds]), at)
+        member = (F.col(n["le"]) > 0) & (found == F.col(n["key"]))
+    tie_range = F.lit(0)
+    if tie is not None and len(bounds) < len(quantiles):
         if shared is not None and tie in shared:
             tie_q = shared[tie]
         else:
@@ -95,12 +93,10 @@ def _with_ranges(df: DataFrame, value: str, descending: bool, tie: str | None,
         tie_bounds = sorted(set(tie_q))
         keyed = keyed.withColumn(n["td"], F.col(tie).cast("double"))
         keyed = _bucket_index(keyed, n["td"], n["tb"], tie_bounds).drop(n["td"])
-        hot_arr = F.array(*[F.lit(float(h)) for h in hot])
-        keyed = keyed.withColumn(
-            n["ib"], F.when(F.array_contains(hot_arr, F.col(n["key"])), F.col(n["tb"]))
-            .otherwise(F.lit(0))).drop(n["tb"])
-    else:
-        keyed = keyed.withColumn(n["ib"], F.lit(0))
+        parts = F.element_at(F.array(*[F.lit(share[b]) for b in bounds]), at)
+        tie_range = F.when(member, F.floor(F.col(n["tb"]) * parts / (len(tie_bounds) + 1)).cast("int")).otherwise(0)
+    keyed = keyed.withColumns({n["vb"]: F.col(n["le"]) * 2 - member.cast("int"), n["ib"]: tie_range})
+    keyed = keyed.drop(n["le"], n["tb"])
     return keyed
 
 

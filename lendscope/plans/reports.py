@@ -106,25 +106,32 @@ def stress_flag_report(loans: DataFrame, policy: RiskPolicy = DEFAULT_POLICY) ->
     return agg.withColumn("underwriting_recommendation", rec).orderBy("stress_flags_triggered")
 
 
-def facility_rankings(loans: DataFrame) -> DataFrame:
-    """Portfolio-wide score percentile, LTV decile, income quintile and exposure rank per facility."""
+_BY_SCORE = dict(value="credit_score", kind="rank", out="_score_rank", total="_n")
+_BY_LTV = dict(value="ltv", descending=True, out="_ltv_rn")
+
+
+def _ranked(loans: DataFrame, *more: dict) -> DataFrame:
+    """Facilities with score, LTV and income, placed by score and LTV and in *more* orderings.
+
+    One scan finds range boundaries for all orderings and the id tie-break;
+    one projection assigns every row its range in each ordering.
+    """
     rows = loans.where(F.col("credit_score").isNotNull() & F.col("ltv").isNotNull()
                        & F.col("income").isNotNull()).select(
         "id", "loan_amount", "credit_score", "ltv", "dtir1", "income", "status")
-    # One scan finds range boundaries for all four orderings and the id tie-break;
-    # one projection assigns every row its range in each ordering.
-    rows = with_orderings(rows, [
-        dict(value="credit_score", kind="rank", out="_score_rank", total="_n"),
-        dict(value="ltv", descending=True, out="_ltv_rn"),
-        dict(value="income", out="_inc_rn"),
-        dict(value="loan_amount", descending=True, kind="rank", out="exposure_rank"),
-    ])
     pr = F.when(F.col("_n") <= 1, F.lit(0.0)).otherwise(
         ((F.col("_score_rank") - 1) / (F.col("_n") - 1)) * F.lit(100.0))
+    return with_orderings(rows, [_BY_SCORE, _BY_LTV, *more]).withColumns({
+        "credit_score_percentile": R(pr, 2), "ltv_risk_decile": ntile_from_row_number("_ltv_rn", "_n", 10)})
+
+
+def facility_rankings(loans: DataFrame) -> DataFrame:
+    """Portfolio-wide score percentile, LTV decile, income quintile and exposure rank per facility."""
+    rows = _ranked(loans, dict(value="income", out="_inc_rn"),
+                   dict(value="loan_amount", descending=True, kind="rank", out="exposure_rank"))
     return rows.select(
         "id", "loan_amount", "credit_score", "ltv", "dtir1", "income", "status",
-        R(pr, 2).alias("credit_score_percentile"),
-        ntile_from_row_number("_ltv_rn", "_n", 10).alias("ltv_risk_decile"),
+        "credit_score_percentile", "ltv_risk_decile",
         ntile_from_row_number("_inc_rn", "_n", 5).alias("income_quintile"),
         F.col("exposure_rank").cast("bigint").alias("exposure_rank"),
     )
@@ -132,8 +139,7 @@ def facility_rankings(loans: DataFrame) -> DataFrame:
 
 def ltv_decile_report(loans: DataFrame) -> DataFrame:
     """Default rate and averages per portfolio LTV decile (decile 1 = highest LTV)."""
-    ranked = facility_rankings(loans)
-    return ranked.groupBy("ltv_risk_decile").agg(
+    return _ranked(loans).groupBy("ltv_risk_decile").agg(
         F.count(F.lit(1)).alias("facilities"),
         _rate_r2().alias("default_rate_pct"),
         R(F.avg("credit_score_percentile"), 1).alias("avg_score_percentile"),
