@@ -12,7 +12,7 @@ thresholds like any other input.
 from __future__ import annotations
 
 import json
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from fractions import Fraction
 
 from pyspark.ml.classification import (GBTClassificationModel, GBTClassifier,
@@ -289,24 +289,23 @@ def train_models(loans: DataFrame, settings: ModelSettings = DEFAULT_SETTINGS,
 
 def train_apart(loans: DataFrame, excluded: dict[str, tuple[str, ...]], name: str = "boost_primary",
                 settings: ModelSettings = DEFAULT_SETTINGS) -> dict[str, TrainedModels]:
-    """One model per entry of *excluded*, each without the loan columns named there.
+    """One model per entry of *excluded*, each without the features named there.
 
     Everything, preparation included, is fitted on the training part of the split
-    alone, so a held-out facility influences nobody's score but its own.
+    alone, so a held-out facility influences nobody's score but its own.  No feature's
+    preparation depends on another column's codes, so all versions share it.
     """
     split = stratified_split(loans, test_fraction=settings.test_fraction, seed=settings.seed).checkpoint()
-    prepared = {}
-    for version, columns in excluded.items():
-        rows = split.drop(*columns)
-        prep, matrix = fit_prep(rows.where("split = 'train'").drop("split"))
-        train = _training_rows(matrix)
-        prep = drop_constant(prep, train)
-        test = transform(prep, rows.where("split = 'test'").drop("split")).withColumn("split", F.lit("test"))
-        prepared[version, name] = prep, train, test
-    fitted = fit_parallel({key: (prep, train) for key, (prep, train, _) in prepared.items()}, settings)
-    for _, train, _ in prepared.values():
-        train.unpersist()
-    return {key[0]: TrainedModels(prep, {name: fitted[key]}, test) for key, (prep, _, test) in prepared.items()}
+    prep, matrix = fit_prep(split.where("split = 'train'").drop("split"))
+    train = _training_rows(matrix)
+    prep = drop_constant(prep, train)
+    test = transform(prep, split.where("split = 'test'").drop("split")).withColumn("split", F.lit("test")).checkpoint()
+    preps = {version: replace(prep, features=[f for f in prep.features if f not in left_out])
+             for version, left_out in excluded.items()}
+    fitted = fit_parallel({(version, name): (p, train) for version, p in preps.items()}, settings)
+    train.unpersist()
+    return {version: TrainedModels(p, {name: fitted[version, name]}, test.select("id", "status", "split", *p.features))
+            for version, p in preps.items()}
 
 
 def test_scores(trained: TrainedModels) -> DataFrame:

@@ -1,31 +1,38 @@
 """Models fitted apart from the held-out facilities, with and without chosen columns."""
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import functions as F
 
 from conftest import sf_dir
-from lendscope.plans import models, validation
+from lendscope import jobs
+from lendscope.plans import models
+from lendscope.sources import store, tables
 
 SMALL = replace(models.DEFAULT_SETTINGS, trees=10, learning_rate=0.3)
 
 
-def _scores(loans):
-    trained = models.train_apart(loans, {"full": (), "restricted": ("gender", "age")}, settings=SMALL)
-    return {v: models.test_scores(t) for v, t in trained.items()}
+def test_excluded_columns_and_other_held_out_facilities_change_no_score(spark, monkeypatch):
+    monkeypatch.setattr(models, "train_apart", partial(models.train_apart, settings=SMALL))
+    base = sf_dir("sf0.01")
+    first = jobs.model_without_protected_attributes(spark, base).toPandas().set_index("id")
+    metrics = {r["model"]: r["gini"] for r in store.read_current(spark, "restricted_model_metrics").collect()}
+    assert set(metrics) == {"full", "restricted"} and min(metrics.values()) > 0.4
+    assert first.notna().all(axis=None) and first[["full_pd", "restricted_pd"]].stack().between(0, 1).all()
 
-
-def test_excluded_columns_and_other_held_out_facilities_change_no_score(spark):
-    loans = spark.read.parquet(f"{sf_dir('sf0.01')}/loan_book.parquet")
-    before = _scores(loans)
-    first = {v: s.toPandas().set_index("id").predicted_pd for v, s in before.items()}
-    assert validation.roc_auc_gini(before["restricted"]).first()["gini"] > 0.4
-    assert all(pd.notna().all() and pd.between(0, 1).all() for pd in first.values())
+    saved = store.read_current(spark, "restricted_model").first()["path"]
+    again = models.load_preparation(spark, saved)
+    again.models["boost_primary"] = models.load_model(saved, "boost_primary")
+    assert not {"gender", "age"} & set(again.prep.features)
+    rescored = models.test_scores(again).toPandas().set_index("id").predicted_pd
+    assert (rescored.loc[first.index] == first.restricted_pd).all()
 
     # Made-up changes: another gender for everyone, and one held-out facility with other inputs.
-    other = int(first["full"].index[0])
-    changed = loans.withColumn("gender", F.lit("made up")).withColumn(
+    other = int(first.index[0])
+    changed = tables.loan_book(spark, base).withColumn("gender", F.lit("made up")).withColumn(
         "income", F.when(F.col("id") == other, 1.0).otherwise(F.col("income")))
-    after = _scores(changed)["restricted"].toPandas().set_index("id").predicted_pd
-    kept = first["restricted"].drop(other)
-    assert (after.loc[kept.index] == kept).all()
+    monkeypatch.setattr(tables, "loan_book", lambda *_: changed)
+    after = jobs.model_without_protected_attributes(spark, base).toPandas().set_index("id")
+    kept = first.restricted_pd.drop(other)
+    assert (after.restricted_pd.loc[kept.index] == kept).all()
