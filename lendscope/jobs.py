@@ -484,11 +484,7 @@ def batch_score_facilities(spark: SparkSession, base: str) -> DataFrame:
     """Score every facility of the refreshed book with the saved models (nothing refitted)."""
     trained = trained_models(spark, base)
     book = ingest.loan_book_upsert(T.loan_book(spark, base), T.loan_extract(spark, base))
-    inputs = models.transform(trained.prep, book)
-    parts = [models.score(trained, name, inputs).select(F.lit(name).alias("model"), "id",
-                                                        "predicted_pd")
-             for name in models.MODEL_NAMES]
-    scores = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    scores = models.score_together(trained, models.transform(trained.prep, book))
     store.publish(scores, "facility_scores", partition_by=["model"])
     return store.read_current(spark, "facility_scores").select("model", "id", "predicted_pd")
 

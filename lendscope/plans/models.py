@@ -258,6 +258,21 @@ def score(trained: TrainedModels, name: str, df: DataFrame) -> DataFrame:
                       vector_to_array("probability")[1].alias("predicted_pd"))
 
 
+def score_together(trained: TrainedModels, df: DataFrame) -> DataFrame:
+    """(id, model, predicted_pd) of every model for prepared feature rows, which are read once."""
+    x = df
+    # The logistic model comes last: its scaled inputs replace the plain ones.
+    for name in sorted(trained.models, key=lambda n: n == "logit_c01"):
+        model = trained.models[name]
+        outputs = {model.probabilityCol: f"_pd_{name}", model.rawPredictionCol: f"_raw_{name}",
+                   model.predictionCol: f"_class_{name}"}
+        inputs = assemble(trained.prep, scaled(trained.prep, x) if name == "logit_c01" else x)
+        x = model.transform(inputs, outputs).drop("features")
+    return x.select("id", F.inline(F.array(*[
+        F.struct(F.lit(name).alias("model"), vector_to_array(f"_pd_{name}")[1].alias("predicted_pd"))
+        for name in trained.models])))
+
+
 def _training_rows(df: DataFrame, rows_per_task: int = 50_000) -> DataFrame:
     """Cached rows in as few partitions as their number asks for, ordered by id.
 

@@ -36,3 +36,12 @@ def test_excluded_columns_and_other_held_out_facilities_change_no_score(spark, m
     after = jobs.model_without_protected_attributes(spark, base).toPandas().set_index("id")
     kept = first.restricted_pd.drop(other)
     assert (after.restricted_pd.loc[kept.index] == kept).all()
+
+
+def test_models_score_together_as_they_do_alone(spark):
+    trained = models.prepare(tables.loan_book(spark, sf_dir("odd")))
+    models.fit_missing(trained, settings=replace(SMALL, trees=3, logit_max_iter=20))
+    together = {(r["model"], r["id"]): r["predicted_pd"] for r in models.score_together(trained, trained.split).collect()}
+    alone = {(name, r["id"]): r["predicted_pd"]
+             for name in models.MODEL_NAMES for r in models.score(trained, name, trained.split).collect()}
+    assert together == alone
