@@ -2,48 +2,58 @@
 
 Exact quantiles use linear interpolation between order statistics (position
 p × (n − 1), as numpy's default).  Spark's built-in ``percentile`` merges every
-distinct value of a column into one task; here the distinct values are
-counted with a partial aggregate, their running counts are taken by the
-distributed ranking operator, and only the order statistics needed are kept.
-The result is a one-row DataFrame, so a caller cross-joins it (broadcast) and
-the whole report stays one lazy plan.
+distinct value of a column into one task.  Here one approximate pass brackets each
+quantile, and a second counts the values below the bracket and sorts only those
+inside it, a tiny share of the rows.  The result is a one-row DataFrame, so a
+caller cross-joins it (broadcast) and the whole report stays one lazy plan.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..operators.ranking import with_running_sums
+# The approximate pass errs by at most 1 / ACCURACY of the rows; brackets reach five times as far.
+ACCURACY = 100_000
+REACH = 5 / ACCURACY
 
 
 def exact_quantiles(df: DataFrame, column: str, probs: Mapping[str, float],
                     group_by: Sequence[str] = ()) -> DataFrame:
     """Interpolated quantiles of ``column``: one row (per group) with a column per name.
 
-    Null values are ignored; a group with no values gives nulls.
+    Null values are ignored; a group with no values gives no row.  Groups must be
+    few (columns, bands): their brackets are broadcast.
     """
     group_by = list(group_by)
-    vals = (df.select(*group_by, F.col(column).cast("double").alias("_qv"))
-            .where(F.col("_qv").isNotNull())
-            .groupBy(*group_by, "_qv").agg(F.count(F.lit(1)).alias("_qc")))
-    cum = with_running_sums(vals, "_qv", ["_qc"], partition_by=group_by)
-    if group_by:
-        total = vals.groupBy(*group_by).agg(F.sum("_qc").alias("_qn"))
-        x = cum.join(total, on=group_by, how="inner")
-    else:
-        total = vals.agg(F.sum("_qc").alias("_qn"))
-        x = cum.crossJoin(F.broadcast(total))
+    vals = df.select(*group_by, F.col(column).cast("double").alias("_qv")).where(F.col("_qv").isNotNull())
+    edges = [F.lit(float(min(max(p + reach, 0), 1))) for p in probs.values() for reach in (-REACH, REACH)]
+    brackets = vals.groupBy(*group_by).agg(
+        F.count(F.lit(1)).alias("_qn"), F.percentile_approx("_qv", F.array(*edges), ACCURACY).alias("_qe"))
+    x = vals.join(F.broadcast(brackets), group_by) if group_by else vals.crossJoin(F.broadcast(brackets))
+    sides = F.array(*[
+        F.struct(F.lit(i).alias("_qi"), F.when(F.col("_qv") < F.col("_qe")[2 * i], -1)
+                 .when(F.col("_qv") > F.col("_qe")[2 * i + 1], 1).otherwise(0).alias("_qs"))
+        for i in range(len(probs))])
+    # Values beside a bracket fold into one row, which stands for the nearest of them.
+    cum = (x.select(*group_by, "_qn", "_qv", F.inline(sides))
+           .groupBy(*group_by, "_qn", "_qi", "_qs", F.when(F.col("_qs") == 0, F.col("_qv")).alias("_qk"))
+           .agg(F.count(F.lit(1)).alias("_qc"), F.min("_qv").alias("_qmin"), F.max("_qv").alias("_qmax"))
+           .withColumn("_qv", F.when(F.col("_qs") < 0, F.col("_qmax")).otherwise(F.col("_qmin"))))
+    running = Window.partitionBy(*group_by, "_qi").orderBy("_qv").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    x = cum.withColumn("_qc_cum", F.sum("_qc").over(running))
     aggs = []
-    for name, p in probs.items():
+    for i, (name, p) in enumerate(probs.items()):
+        own = F.col("_qi") == i
         pos = (F.col("_qn") - 1) * F.lit(float(p))
         lo = F.floor(pos)
         hi = F.ceil(pos)
         before = F.col("_qc_cum") - F.col("_qc")
-        at_lo = (before <= lo) & (lo < F.col("_qc_cum"))
-        at_hi = (before <= hi) & (hi < F.col("_qc_cum"))
+        at_lo = own & (before <= lo) & (lo < F.col("_qc_cum"))
+        at_hi = own & (before <= hi) & (hi < F.col("_qc_cum"))
         aggs += [F.max(F.when(at_lo, F.col("_qv"))).alias(f"{name}__lo"),
                  F.max(F.when(at_hi, F.col("_qv"))).alias(f"{name}__hi"),
                  F.max(pos - lo).alias(f"{name}__f")]

@@ -98,18 +98,16 @@ def category_code_map(loans: DataFrame, cols=None) -> DataFrame:
 
 def apply_category_codes(df: DataFrame, code_map: DataFrame, cols) -> DataFrame:
     """Replace each text column by its integer code (unseen values get code k)."""
-    out = df
     small = fits_broadcast(code_map)
-    sizes = code_map.groupBy("column_name").agg(F.count(F.lit(1)).alias("_k"))
+    sizes = code_map.agg(*[F.count_if(F.col("column_name") == c).alias(f"_k_{c}") for c in cols])
+    out = df.crossJoin(F.broadcast(sizes))
     for c in cols:
         m = (code_map.where(F.col("column_name") == c)
              .select(F.col("value").alias(f"_v_{c}"), F.col("code").alias(f"_c_{c}")))
-        k = sizes.where(F.col("column_name") == c).select(F.col("_k").alias(f"_k_{c}"))
         # A code map holds one row per distinct category value of one column;
         # it is broadcast only when its size was checked above.
         out = (out.withColumn(f"_v_{c}", F.coalesce(F.col(c), F.lit("nan")))
                .join(F.broadcast(m) if small else m, on=f"_v_{c}", how="left")
-               .crossJoin(F.broadcast(k))
                .withColumn(c, F.coalesce(F.col(f"_c_{c}"), F.col(f"_k_{c}")).cast("double"))
                .drop(f"_v_{c}", f"_c_{c}", f"_k_{c}"))
     return out

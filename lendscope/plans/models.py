@@ -105,7 +105,10 @@ def _clean(df: DataFrame, cols: list[str], medians: dict) -> DataFrame:
 
 
 def fit_prep(loans: DataFrame) -> tuple[FeaturePrep, DataFrame]:
-    """Fit thresholds, codes and medians on all rows; return them and the clean matrix."""
+    """Fit thresholds, codes and medians on all rows; return them and the clean matrix.
+
+    Callers read the matrix several times, so it is checkpointed.
+    """
     q = exact_quantiles(loans, "income", {"p25": DEFAULT_POLICY.low_income_quantile}).crossJoin(
         exact_quantiles(loans, "rate_of_interest", {"p75": DEFAULT_POLICY.high_rate_quantile})
     ).first()
@@ -116,12 +119,11 @@ def fit_prep(loans: DataFrame) -> tuple[FeaturePrep, DataFrame]:
     codes = codes.cache()
     coded = apply_category_codes(raw, codes, texts)
     feats = nums + texts
-    inf_free = coded.withColumns({
-        c: F.when(F.col(c).cast("double").isin(float("inf"), float("-inf")), F.lit(None))
-        .otherwise(F.col(c).cast("double")) for c in feats})
-    med_row = column_medians(inf_free, feats).first()
-    medians = {c: med_row[c] for c in feats}
-    matrix = _clean(coded, feats, medians).select("id", "status", *feats)
+    inf_free = raw.select(*[
+        F.when(~F.col(c).cast("double").isin(float("inf"), float("-inf")), F.col(c).cast("double")).alias(c)
+        for c in nums])
+    medians = column_medians(inf_free, nums).first().asDict()  # codes are never null
+    matrix = _clean(coded, feats, medians).select("id", "status", *feats).checkpoint()
     return FeaturePrep(p25, p75, codes, medians, features=feats), matrix
 
 
