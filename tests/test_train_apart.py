@@ -45,3 +45,11 @@ def test_models_score_together_as_they_do_alone(spark):
     alone = {(name, r["id"]): r["predicted_pd"]
              for name in models.MODEL_NAMES for r in models.score(trained, name, trained.split).collect()}
     assert together == alone
+
+
+def test_every_row_is_scored_in_one_fold(spark):
+    book = tables.loan_book(spark, sf_dir("odd"))
+    got = models.cross_validated_auc(book, k=2, settings=replace(SMALL, trees=3), names=("boost_primary",)).toPandas()
+    folds = got[got.fold > 0]
+    assert sorted(got.fold) == [0, 1, 2] and folds.rows.sum() == book.count()
+    assert folds.auc.between(0.5, 1).all() and abs(got[got.fold == 0].auc.item() - folds.auc.mean()) < 1e-9
