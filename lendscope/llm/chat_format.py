@@ -1,9 +1,10 @@
 """Chat transcripts as training text, with a grammar that reads them back.
 
-A turn is <|im_start|>role, a line break, the text and <|im_end|>, a line break.
-Each turn is rendered and parsed again; if what comes back differs from the source
-(its text holds a control string, say), its "<|" is escaped with a backslash and the
-turn is rendered anew.  Everything runs as column expressions.
+A turn is <|im_start|>role, a line break, the text and <|im_end|>, a line break; neither
+role nor text may hold <|im_start|> or <|im_end|>, which a tokenizer would take for marks
+of a turn.  Each turn is rendered and parsed again; if the grammar rejects it or what comes
+back differs from the source, its "<|" is escaped with a backslash and the turn is rendered
+anew.  Everything runs as column expressions.
 
 The loss mask covers the texts of assistant turns: where to learn from.
 """
@@ -40,14 +41,16 @@ def _render(role: Column, text: Column) -> Column:
 
 
 def parse_chat(formatted: Column) -> Column:
-    """The turns of a formatted chat: array<struct<role, text>>."""
+    """The turns of a formatted chat: array<struct<role, text>>, null for one with a mark inside."""
     turns = F.split(formatted, r"<\|im_end\|>\n", -1)
 
     def read(turn: Column) -> Column:
         role = F.substring_index(turn, "\n", 1)
         text = F.substr(turn, F.length(role) + 2)
-        return F.struct(_unescape_role(F.substr(role, F.lit(len(START) + 1))).alias("role"),
-                        _unescape(text).alias("text"))
+        inside = F.substr(turn, F.lit(len(START) + 1))
+        marked = F.contains(inside, F.lit(START)) | F.contains(inside, F.lit(END.strip()))
+        return F.when(~marked, F.struct(_unescape_role(F.substr(role, F.lit(len(START) + 1))).alias("role"),
+                                        _unescape(text).alias("text")))
 
     return F.transform(F.slice(turns, 1, F.greatest(F.size(turns) - 1, F.lit(0))), read)
 
