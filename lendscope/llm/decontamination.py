@@ -2,7 +2,8 @@
 
 The benchmark's word windows form a hash set that is part of the plan and so reaches
 every executor.  Each document's windows are looked up there; hits are verified word by
-word.  Everything runs as column expressions and joins.
+word.  A benchmark too large for one set is looked up in parts, one after the other, so
+that memory stays bounded.  Everything runs as column expressions and joins.
 
 Words are runs of ASCII letters and digits and of all characters beyond ASCII; only A-Z
 are lower-cased.  A benchmark item shorter than a window is one window; one without words
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from lendscope.llm.storage import documents, materialise
 
 WINDOW_WORDS = 10
-MAX_WINDOWS = 500_000  # of the benchmark; bounds what each executor holds
+MAX_WINDOWS = 100_000  # looked up at a time, about; bounds what each executor holds
 _WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 
@@ -39,9 +40,7 @@ def benchmark_windows(benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataF
 
 def _lookup(windows: DataFrame) -> str:
     """SQL for the places in the array *words* where a window of the hash set stands."""
-    rows = windows.select(F.size("words").alias("length"), F.xxhash64("words").alias("hash")).limit(MAX_WINDOWS + 1).collect()
-    if len(rows) > MAX_WINDOWS:
-        raise ValueError(f"the benchmark has over {MAX_WINDOWS} windows; pass it in parts")
+    rows = windows.select(F.size("words").alias("length"), F.xxhash64("words").alias("hash")).collect()
     found = []
     for length in sorted({r["length"] for r in rows}):
         hashes = ", ".join(f"{r['hash']}L" if r["hash"] > -2 ** 63 else "bigint('-9223372036854775808')"
@@ -54,16 +53,25 @@ def _lookup(windows: DataFrame) -> str:
 
 def _hits(docs: DataFrame, benchmark: DataFrame, window: int, *columns: Column) -> tuple[DataFrame, DataFrame]:
     """Documents as (row, *columns, n_words), and for those hit (row, hit_words, items)."""
-    windows = benchmark_windows(benchmark, window)
+    windows = materialise(benchmark_windows(benchmark, window), "benchmark")
+    parts = max(1, -(-windows.count() // MAX_WINDOWS))
     words = docs.select(*columns, text_words(docs["text"]).alias("words"))
-    rows = materialise(words.select(
-        F.monotonically_increasing_id().alias("row"), *(c for c in words.columns if c != "words"),
-        F.size("words").cast("long").alias("n_words"), F.expr(_lookup(windows)).alias("found")), "windows")
-    found = rows.where(F.size("found") > 0).select("row", F.explode("found").alias("found")).select("row", "found.*")
-    verified = found.join(F.broadcast(windows), "words")  # at most MAX_WINDOWS rows
-    covered = F.sequence("at", F.col("at") + F.size("words") - 1)
+    kept = ["row", *(c for c in words.columns if c != "words"), "n_words"]
+    words = words.select(F.monotonically_increasing_id().alias("row"), "*", F.size("words").cast("long").alias("n_words"))
+    if parts > 1:
+        words = materialise(words, "words")  # row numbers must be the same for each part
+    verified = None
+    for n in range(parts):
+        part = windows.where(F.pmod(F.xxhash64("words"), F.lit(parts)) == n)
+        rows = materialise(words.select(*kept, F.expr(_lookup(part)).alias("found")), "windows")
+        found = rows.where(F.size("found") > 0).select("row", F.explode("found").alias("found")).select("row", "found.*")
+        covered = F.sequence("at", F.col("at") + F.size("words") - 1)
+        places = found.join(F.broadcast(part), "words").select("row", covered.alias("covered"), "items")
+        if parts > 1:
+            places = materialise(places, "places")  # lets go of the part's broadcast
+        verified = places if verified is None else verified.union(places)
     hits = verified.groupBy("row").agg(
-        F.array_sort(F.array_distinct(F.flatten(F.collect_set(covered)))).alias("hit_words"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set("covered")))).alias("hit_words"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"))
     return rows.drop("found"), hits
 

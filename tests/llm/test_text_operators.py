@@ -31,7 +31,9 @@ def test_licence_places(spark, docs, no_docs):
     assert license_scan.document_licences(no_docs).count() == 0
 
 
-def test_contamination(spark, docs, no_docs):
+@pytest.mark.parametrize("max_windows", [2, 100_000])  # 2: the benchmark is looked up in parts
+def test_contamination(spark, docs, no_docs, max_windows, monkeypatch):
+    monkeypatch.setattr(decontamination, "MAX_WINDOWS", max_windows)
     items = spark.createDataFrame([
         (1, "The quick, brown fox JUMPS over the lazy dog and then"), (1, "the QUICK"), (2, None), (10, "12"), (3, "...")],
         "item_id long, text string")
