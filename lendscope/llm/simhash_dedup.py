@@ -85,15 +85,26 @@ def _search(distance: int):
 
     Gives (a, b, null) for a link and (a, null, mask) for a member of a group that is
     too large.  Links are as many as it takes to connect the members, not all pairs.
+    Such a group is given back batch by batch and never held as a whole.
     """
     def links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tail = None
+        tail = too_large = None
         for batch in batches:
+            if too_large is not None:
+                more = int((batch[["mask", "block"]].to_numpy() == too_large).all(axis=1).sum())
+                yield unsolved(batch.iloc[:more])
+                batch = batch.iloc[more:]
+                if batch.empty:
+                    continue
+                too_large = None
             rows = batch if tail is None else pd.concat([tail, batch], ignore_index=True)
             keys = rows[["mask", "block"]].to_numpy()
             last = int(np.argmax((keys == keys[-1]).all(axis=1)))
             tail = rows.iloc[last:]
             yield from solve(rows.iloc[:last])
+            if len(tail) > _LARGE and ~int(keys[-1][0]):
+                yield unsolved(tail)
+                tail, too_large = None, keys[-1]
         if tail is not None:
             yield from solve(tail)
 
@@ -120,8 +131,10 @@ def _search(distance: int):
             if _SMALL < size <= _LARGE or size > _SMALL and not ~int(masks[start]):
                 yield span(prints, table, np.arange(start, start + size))
             elif size > _LARGE:
-                part = slice(start, start + size)
-                yield pd.DataFrame({"a": prints[part].view(np.int64), "b": None, "mask": masks[part]})
+                yield unsolved(rows.iloc[start:start + size])
+
+    def unsolved(rows: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"a": rows["print"].to_numpy(), "b": None, "mask": rows["mask"].to_numpy()})
 
     def span(prints: np.ndarray, table: np.ndarray, left: np.ndarray) -> pd.DataFrame:
         """Links that connect a larger group: each member looks only at those not reached yet."""

@@ -4,6 +4,7 @@ import hashlib
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 from samples import ascii_lower, docs, no_docs, rows, sha
 
@@ -73,6 +74,22 @@ def test_simhash_components(spark, monkeypatch):
                 assert (find(i) == find(j)) == (component.get(p, p) == component.get(q, q))
 
 
+def test_a_large_group_is_given_back_as_it_arrives(monkeypatch):
+    monkeypatch.setattr(simhash_dedup, "_LARGE", 40)
+    table = pd.DataFrame({"print": range(1000, 1300), "mask": 1 << 40, "block": [0] * 255 + [1 << 40] * 45})
+    table.loc[299, "block"] = 2 << 40  # a group of one after two large ones
+    given = []
+
+    def batches():
+        for start in range(0, 300, 30):
+            assert start - len(given) <= 40 + 30  # rows held
+            yield table.iloc[start:start + 30].reset_index(drop=True)
+
+    for part in simhash_dedup._search(3)(batches()):
+        given += part.loc[part["b"].isna(), "a"].tolist()
+    assert given == list(range(1000, 1299))
+
+
 def test_near_duplicates_of_odd_texts(docs, no_docs):
     got = simhash_dedup.near_duplicates(docs)
     assert got.count() == docs.count()
