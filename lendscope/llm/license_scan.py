@@ -12,6 +12,7 @@ only A-Z are lower-cased.  A null or empty text has no words and no labels.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from functools import cache
 from typing import NamedTuple
 
@@ -50,7 +51,8 @@ PERMISSIVE = re.compile(r"(mit|apache|bsd|isc|cc0|cc-by-\d|zlib|unlicense)", re.
 _SEPARATORS = bytes([*range(0x00, 0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)])
 _UPPER, _LOWER = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz"
 _TO_WORDS = bytes.maketrans(_SEPARATORS + _UPPER, b" " * len(_SEPARATORS) + _LOWER)
-_TAG_LINE = re.compile(r"spdx-license-identifier:[ \t]*([^\r\n]*)", re.I)
+_WORD = re.compile(rb"[^ ]+")
+_AFTER_TAG = re.compile(rb"[ \t]*:[ \t]*([^\r\n]*)")
 _TOKEN = re.compile(r"\s*([()]|[\w.+:-]+)")
 _BINDING = {"or": 1, "and": 2, "with": 3}
 
@@ -122,6 +124,15 @@ def _automaton() -> ahocorasick.Automaton:
     return automaton
 
 
+def _tagged_expressions(text: str, tags: list[int]) -> Iterator[str]:
+    """What follows each tag on its line; *tags* are the places of their last words."""
+    data = text.encode("utf-8", "surrogatepass")
+    ends = [word.end() for word in _WORD.finditer(data.translate(_TO_WORDS))]
+    for last_word in tags:
+        if match := _AFTER_TAG.match(data, ends[last_word]):
+            yield match[1].decode("utf-8", "surrogatepass")
+
+
 class Scan(NamedTuple):
     n_words: int
     n_base: int
@@ -136,9 +147,10 @@ class Scan(NamedTuple):
 def scan_text(text: str) -> Scan:
     words = words_of(text)
     line = b" ".join([b"", *words, b""]).decode("latin-1")
-    places, base, found, choices, doubt = [], set(), set(), [], 1.0
+    places, tags, base, found, choices, doubt = [], [], set(), set(), [], 1.0
     for end, (phrase, label) in _automaton().iter(line):
         if phrase == TAG_PHRASE:
+            tags.append(line.count(" ", 0, end) - 1)
             continue
         if phrase in BASE_PHRASES:
             places.append(line.count(" ", 0, end - len(phrase) - 1))
@@ -147,8 +159,8 @@ def scan_text(text: str) -> Scan:
             found.add(label)
             doubt *= 0.2
             choices.append(bool(PERMISSIVE.match(label)))
-    if f" {TAG_PHRASE} " in line:
-        for expression in _TAG_LINE.findall(text):
+    if tags:
+        for expression in _tagged_expressions(text, tags):
             if terms := evaluate_expression(expression):
                 found |= terms.licences
                 doubt *= 0.05

@@ -21,6 +21,11 @@ def test_incomplete_expressions():
     assert all(license_scan.evaluate_expression(e) is None for e in ("", "(MIT", "AND MIT", "MIT OR", "()"))
 
 
+def test_tags_are_found_as_words():
+    text = "中 é: SPDX License Identifier : MIT\r\n// spdx-license-identifier:GPL-2.0-only é\nan SPDX license identifier is short"
+    assert license_scan.scan_text(text).labels == "gpl-2.0-only,mit"
+
+
 def test_licence_places(spark, docs, no_docs):
     text = "Under the MIT License, cc-by-NC.\n# SPDX-License-Identifier: Apache-2.0 OR MIT\nunder the MIT  license"
     scan = license_scan.scan_text(text)
