@@ -7,8 +7,7 @@ totals to its parent through a priority queue that spills to disk, so memory sta
 Nodes that many conversations share form the top of the trie; everything below them is cut
 into shards that tasks process side by side.  What the shards' roots report is added up and
 passed through the top in the same way.  With R turns in all, a node is in the top if more
-than about 4 times the root of R conversations share it, so the top has at most a quarter
-of the root of R nodes.
+conversations than the square root of R share it, so the top has at most that many nodes.
 
 A conversation is read by one task, like a text.  Turns of equal number are ordered by role
 and text, a null turn comes first, and null roles and texts are empty ones.  Turns without a
@@ -168,7 +167,7 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None) -> Dat
     """
     rows = materialise(_prefixes(turns), "prefixes")
     ids = (conversations if conversations is not None else rows).select("conv_id").where("conv_id is not null").distinct()
-    limit = max(64, 4 * isqrt(rows.count()))
+    limit = isqrt(rows.count())
     saved = (F.col("n_convs") - 1) * F.col("words")
     root = ids.agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_convs")).where("n_convs > 0").select(
         *[F.lit(0).cast("long").alias(c) for c in ["depth", *_KEY, *_PARENT]], "conv_id", "n_convs", F.lit(0).cast("long").alias("words"))
