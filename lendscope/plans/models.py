@@ -14,6 +14,7 @@ from __future__ import annotations
 import json
 from dataclasses import dataclass, field, replace
 from fractions import Fraction
+from functools import reduce
 
 from pyspark.ml.classification import (GBTClassificationModel, GBTClassifier,
                                        LogisticRegression, LogisticRegressionModel)
@@ -23,6 +24,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.quantiles import exact_quantiles
+from ..operators.boosting import BoostedFit, boost_together
+from ..operators.ranking import with_row_number
 from ..policy import DEFAULT_POLICY, RiskPolicy
 from .features import (FLAG_COLUMNS, RATIO_COLUMNS, apply_category_codes, category_code_map,
                        class_counts, column_medians, numeric_columns, stratified_split,
@@ -183,15 +186,16 @@ def model_feature_matrix(loans: DataFrame, settings: ModelSettings = DEFAULT_SET
     return prepare(loans, settings).split
 
 
-def class_weight_column(train: DataFrame, scheme: str) -> F.Column:
-    counts = class_counts(train)
+def class_weights(counts: dict, scheme: str) -> tuple[float, float]:
+    """The weights of status 0 and 1 for the rows of each class."""
     n0, n1 = counts.get(0, 0), counts.get(1, 0)
-    n = n0 + n1
     if scheme == "pos_ratio":
-        w1 = n0 / n1 if n1 else 1.0
-        return F.when(F.col("status") == 1, F.lit(w1)).otherwise(F.lit(1.0))
-    w0 = n / (2.0 * n0) if n0 else 1.0
-    w1 = n / (2.0 * n1) if n1 else 1.0
+        return 1.0, n0 / n1 if n1 else 1.0
+    return tuple((n0 + n1) / (2.0 * n) if n else 1.0 for n in (n0, n1))
+
+
+def class_weight_column(train: DataFrame, scheme: str) -> F.Column:
+    w0, w1 = class_weights(class_counts(train), scheme)
     return F.when(F.col("status") == 1, F.lit(w1)).otherwise(F.lit(w0))
 
 
@@ -367,11 +371,23 @@ def load_model(path: str, name: str):
     return loader.load(f"{path}/{name}")
 
 
+def _boosted_fit(name: str, left_out: int, counts: dict, settings: ModelSettings) -> BoostedFit:
+    """The settings of one boosted model when it is fitted without one fold."""
+    if name == "boost_primary":
+        return BoostedFit(left_out, class_weights(counts, "pos_ratio"), settings.primary_bins,
+                          settings.row_sample, float(settings.feature_sample))
+    return BoostedFit(left_out, class_weights(counts, "balanced"), settings.balanced_bins)
+
+
 def cross_validated_auc(loans: DataFrame, k: int = 5, settings: ModelSettings = DEFAULT_SETTINGS,
                         names=MODEL_NAMES) -> DataFrame:
-    """AUC per model and fold over k class-balanced folds, plus fold 0 = mean AUC."""
-    from ..operators.ranking import with_row_number
-    from .validation import roc_auc_gini
+    """AUC per model and fold over k class-balanced folds, plus fold 0 = mean AUC.
+
+    The boosted fits of all folds grow together; the logistic ones run beside them.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    from .validation import group_metrics
 
     prep, matrix = fit_prep(loans)
     keyed = matrix.withColumn("_h", F.xxhash64(F.lit(settings.seed), F.col("id")))
@@ -379,30 +395,33 @@ def cross_validated_auc(loans: DataFrame, k: int = 5, settings: ModelSettings =
     folds = with_row_number(keyed, "_h", tie="id", partition_by=["status"], out="_rn")
     folds = folds.withColumn("fold", ((F.col("_rn") - 1) % k + 1).cast("int")).drop("_h", "_rn")
     folds = folds.checkpoint(eager=True)
-    preps, jobs = {}, {}
-    for fold in range(1, k + 1):
+    prep = drop_constant(prep, folds)
+
+    def logistic_scores(fold: int) -> DataFrame:
         train = _training_rows(folds.where(F.col("fold") != fold))
-        p = FeaturePrep(prep.p25_income, prep.p75_rate, prep.codes, prep.medians,
-                        features=list(prep.features))
-        preps[fold] = fit_scaling(drop_constant(p, train), train)
-        for name in names:
-            jobs[(fold, name)] = (preps[fold], train)
-    fitted = fit_parallel(jobs, settings)
-    for _, train in jobs.values():
+        own = fit_scaling(drop_constant(replace(prep, features=list(prep.features)), train), train)
+        model = _fit_one("logit_c01", own, train, settings)
         train.unpersist()
-    rows = []
-    for fold in range(1, k + 1):
-        test = folds.where(F.col("fold") == fold).withColumn("split", F.lit("test"))
-        models = {name: fitted[(fold, name)] for name in names}
-        scores = test_scores(TrainedModels(preps[fold], models, test))
-        auc = roc_auc_gini(scores).select("model", F.lit(fold).alias("fold"), "auc")
-        n = folds.where(F.col("fold") == fold).count()
-        rows.append(auc.withColumn("rows", F.lit(n).cast("bigint")))
-    per_fold = rows[0]
-    for r in rows[1:]:
-        per_fold = per_fold.unionByName(r)
-    per_fold = per_fold.checkpoint(eager=True)
-    summary = per_fold.groupBy("model").agg(F.lit(0).alias("fold"), F.avg("auc").alias("auc"),
-                                            F.sum("rows").cast("bigint").alias("rows"))
-    return per_fold.unionByName(summary).select(
-        "model", F.col("fold").cast("int").alias("fold"), "rows", "auc")
+        scores = score(TrainedModels(own, {"logit_c01": model}, folds), "logit_c01", folds.where(F.col("fold") == fold))
+        return scores.select(F.lit("logit_c01").alias("model"), F.lit(fold).alias("fold"),
+                             F.col("status").alias("actual_status"), "predicted_pd")
+
+    with ThreadPoolExecutor(k) as pool:
+        parts = [pool.submit(logistic_scores, fold) for fold in range(1, k + 1) if "logit_c01" in names]
+        boosted = [(name, fold) for name in names if name != "logit_c01" for fold in range(1, k + 1)]
+        if boosted:
+            sizes = {(r["fold"], r["status"]): r["count"] for r in folds.groupBy("fold", "status").count().collect()}
+            counts = {fold: {status: sum(n for (f, s), n in sizes.items() if f != fold and s == status) for status in (0, 1)}
+                      for fold in range(1, k + 1)}
+            fits = [_boosted_fit(name, fold, counts[fold], settings) for name, fold in boosted]
+            scores = boost_together(folds.withColumnRenamed("fold", "part"), prep.features, fits, settings.trees,
+                                    settings.depth, settings.learning_rate, settings.seed)
+            keys = F.array(*[F.struct(F.lit(name).alias("model"), F.lit(fold).alias("fold")) for name, fold in boosted])
+            boosted_scores = scores.withColumn("key", F.get(keys, F.col("fit"))).select(
+                "key.model", "key.fold", F.col("status").alias("actual_status"),
+                (1 / (1 + F.exp(-F.col("score")))).alias("predicted_pd"))
+        found = [part.result() for part in parts] + ([boosted_scores] if boosted else [])
+    scores = reduce(DataFrame.union, found)
+    per_fold = group_metrics(scores, ["model", "fold"]).select("model", "fold", "rows", "auc").checkpoint(eager=True)
+    summary = per_fold.groupBy("model").agg(F.lit(0).alias("fold"), F.sum("rows").alias("rows"), F.avg("auc").alias("auc"))
+    return per_fold.union(summary).select("model", "fold", F.col("rows").cast("bigint").alias("rows"), "auc")

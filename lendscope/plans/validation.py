@@ -95,6 +95,11 @@ def _metrics(pts: DataFrame, group_by: Sequence[str]) -> DataFrame:
     )
 
 
+def group_metrics(scores: DataFrame, group_by: Sequence[str]) -> DataFrame:
+    """All metrics for each group of scores (per model, or per model and fold)."""
+    return _metrics(score_points(scores.where(F.col("predicted_pd").isNotNull()), group_by), group_by)
+
+
 def model_metrics(scores: DataFrame) -> DataFrame:
     return _metrics(score_points(usable_scores(scores)), ["model"])
 
