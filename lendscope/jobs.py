@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from . import session as S
-from .plans import (dashboard, explain, explore, features, ingest, models, monitoring, profile,
-                    provisions, reports, scorecard, suites, tiers, validation)
+from .plans import (backtest, capital, dashboard, explain, explore, features, history, ingest, models,
+                    monitoring, profile, provisions, reports, scorecard, suites, tiers, validation)
+from .policy import LOAN_COLUMNS
 from .sources import extract as X
 from .sources import loans_csv, store
 from .sources import tables as T
@@ -407,6 +408,38 @@ def composite_scorecard(spark: SparkSession, base: str) -> DataFrame:
     return card
 
 
+def named_loan_table(spark: SparkSession, base: str) -> DataFrame:
+    """Create a table for plain SQL under a name that is not taken yet, and read it by that name."""
+    return create_loan_table(spark, base, f"loan_portfolio_{uuid.uuid4().hex[:12]}")
+
+
+def create_loan_table(spark: SparkSession, base: str, name: str = "loan_portfolio") -> DataFrame:
+    """The named loan table, created from the book only if there is no table of that name."""
+    return store.create_table(T.loan_book(spark, base).select(*LOAN_COLUMNS), name)
+
+
+def facility_history(spark: SparkSession, base: str) -> DataFrame:
+    """Publish the history of every facility in the book or the extracts."""
+    versions = X.typed_versions(_publish_extract_lines(spark, base))
+    store.publish(history.facility_history(T.loan_book(spark, base), versions), "facility_history")
+    return store.read_current(spark, "facility_history")
+
+
+def regulatory_capital_run(spark: SparkSession, base: str) -> DataFrame:
+    """Compute capital for every facility and publish the ledger."""
+    store.publish(capital.regulatory_capital(T.loan_book(spark, base), T.pd_scores(spark, base)), "capital_ledger")
+    return store.read_current(spark, "capital_ledger")
+
+
+def default_emergence(spark: SparkSession, base: str) -> DataFrame:
+    return backtest.default_emergence(T.pd_scores(spark, base), T.loan_book(spark, base),
+                                      ingest.loan_extract_ingest(T.loan_extract(spark, base)))
+
+
+def model_comparison_test(spark: SparkSession, base: str) -> DataFrame:
+    return backtest.model_comparison_test(T.pd_scores(spark, base))
+
+
 # Default models ----------------------------------------------------------------
 
 _TRAINED: dict = {}

@@ -17,11 +17,15 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..policy import LOAN_COLUMNS
 from . import extract as X
 
 
+_WRONG_COUNT = "_wrong_count"  # where Spark's parser puts a record with more or fewer fields
+
+
 def _normal(name: str) -> str:
     return re.sub(r"[\s\-.]+", "_", name.strip().lower())
 
@@ -47,16 +51,13 @@ def parse_csv_lines(lines: DataFrame) -> DataFrame:
     commas, and "" in it is one quote mark.  Records that repeat the header are left
     out.  Gives line_no, ``reason`` (null when valid) and the typed columns.
     """
-    # With a comma in front, every field starts with one.
-    found = F.regexp_extract_all(F.concat(F.lit(","), "line"), F.lit(r',("(?:[^"]|"")*"|[^,]*)'), F.lit(1))
-    fields = F.transform(found, lambda f: F.when(
-        f.startswith('"'), F.replace(F.regexp_replace(f, '^"|"$', ""), F.lit('""'), F.lit('"'))).otherwise(f))
-    split = lines.select("line_no", fields.alias("fields"))
-    named = split.select("line_no", F.size("fields").alias("n_fields"), *[
-        F.get("fields", F.lit(i)).alias(c) for i, c in enumerate(LOAN_COLUMNS)])
-    trimmed = named.select("line_no", "n_fields", *[X.trimmed(c).alias(c) for c in LOAN_COLUMNS])
+    fields = T.StructType([T.StructField(c, T.StringType()) for c in (*LOAN_COLUMNS, _WRONG_COUNT)])
+    options = {"escape": '"', "columnNameOfCorruptRecord": _WRONG_COUNT}
+    named = lines.select("line_no", "line", F.from_csv("line", F.lit(fields.simpleString()), options).alias("fields")).select(
+        "line_no", (F.col(f"fields.{_WRONG_COUNT}").isNotNull() | (F.col("line") == "")).alias("wrong_count"), "fields.*")
+    trimmed = named.select("line_no", "wrong_count", *[X.trimmed(c).alias(c) for c in LOAN_COLUMNS])
     records = trimmed.where(F.lower("id").isNull() | (F.lower("id") != "id"))
-    reason = F.when(F.col("n_fields") != len(LOAN_COLUMNS), F.lit("field_count")).otherwise(X.failure_reason())
+    reason = F.when(F.col("wrong_count"), F.lit("field_count")).otherwise(X.failure_reason())
     return records.select("line_no", reason.alias("reason"), *X.typed_columns())
 
 

@@ -56,3 +56,17 @@ def read_current(spark: SparkSession, name: str) -> DataFrame:
     if path is None:
         raise FileNotFoundError(f"table {name} has not been published")
     return spark.read.parquet(path)
+
+
+def create_table(df: DataFrame, name: str) -> DataFrame:
+    """The catalogue table *name*, created from *df* only if there is none yet.
+
+    The rows are written first and the name is given to them last, so a job that
+    stops part-way leaves no table; an existing one keeps its columns and rows.
+    """
+    spark = df.sparkSession
+    if not spark.catalog.tableExists(name):
+        path = publish(df, f"tables/{name}")
+        quoted = ".".join(f"`{part}`" for part in name.split("."))
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {quoted} USING parquet LOCATION '{path}'")
+    return spark.table(name)

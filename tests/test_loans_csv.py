@@ -6,7 +6,7 @@ import tempfile
 from conftest import assert_same_rows, rows_of_spark, sf_dir
 from lendscope.policy import LOAN_COLUMNS
 from lendscope.sources import tables
-from lendscope.sources.loans_csv import read_loans_csv
+from lendscope.sources.loans_csv import parse_csv_lines, read_loans_csv
 
 
 def test_exported_book_round_trips(spark):
@@ -40,3 +40,14 @@ def test_header_spelling_padding_and_bad_numbers(spark):
     assert r["gender"] == "female" and r["total_units"] == "1U"
     odd = rows[None]
     assert odd["id"] is None and odd["term"] is None and odd["income"] == 4800.0
+
+
+def test_long_and_oddly_quoted_fields(spark):
+    # Made-up records: a megabyte of quoted notes, text after a closing quote, an unclosed quote.
+    good = {c: "1" for c in LOAN_COLUMNS} | {"year": "2019"}
+    records = [dict(good, region='"' + 'no ""te"", ' * 100_000 + '"'), dict(good, region='"a"b'),
+               dict(good, region='"x, ""y"""'), dict(good, dtir1='"open')]
+    lines = [",".join(r.values()) for r in records] + ["", "1,2"]
+    got = parse_csv_lines(spark.createDataFrame(list(enumerate(lines)), "line_no int, line string")).orderBy("line_no").collect()
+    assert [r["reason"] for r in got] == ["broken_line", None, None, None, "field_count", "field_count"]
+    assert [r["region"] for r in got[1:3]] == ['"a"b', 'x, "y"']
