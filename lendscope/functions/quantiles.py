@@ -2,9 +2,10 @@
 
 Exact quantiles use linear interpolation between order statistics (position
 p × (n − 1), as numpy's default).  Spark's built-in ``percentile`` merges every
-distinct value of a column into one task.  Here one approximate pass brackets each
-quantile, and a second counts the values below the bracket and sorts only those
-inside it, a tiny share of the rows.  The result is a one-row DataFrame, so a
+distinct value of a column into one task.  Here a first pass brackets each quantile
+with KLL sketches, and a second counts the values below the bracket and sorts only
+those inside it, a small share of the rows.  Sketches are merged in two stages, so no
+task gets those of all input partitions.  The result is a one-row DataFrame, so a
 caller cross-joins it (broadcast) and the whole report stays one lazy plan.
 """
 
@@ -15,9 +16,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# The approximate pass errs by at most 1 / ACCURACY of the rows; brackets reach five times as far.
-ACCURACY = 100_000
-REACH = 5 / ACCURACY
+# Sketches of this size err by less than 0.07% of the rows in 99 of 100 cases.  Brackets reach
+# five times as far, where the chance of a miss is beyond one in a billion.
+SKETCH_SIZE = 8192
+REACH = 0.0035
+MERGED_AT_ONCE = 1024  # sketches of input partitions that one task of the first stage merges
 
 
 def exact_quantiles(df: DataFrame, column: str, probs: Mapping[str, float],
@@ -30,8 +33,11 @@ def exact_quantiles(df: DataFrame, column: str, probs: Mapping[str, float],
     group_by = list(group_by)
     vals = df.select(*group_by, F.col(column).cast("double").alias("_qv")).where(F.col("_qv").isNotNull())
     edges = [F.lit(float(min(max(p + reach, 0), 1))) for p in probs.values() for reach in (-REACH, REACH)]
-    brackets = vals.groupBy(*group_by).agg(
-        F.count(F.lit(1)).alias("_qn"), F.percentile_approx("_qv", F.array(*edges), ACCURACY).alias("_qe"))
+    some = vals.groupBy(*group_by, F.floor(F.spark_partition_id() / MERGED_AT_ONCE).alias("_qp")).agg(
+        F.count(F.lit(1)).alias("_qn"), F.kll_sketch_agg_double("_qv", SKETCH_SIZE).alias("_qs"))
+    brackets = some.groupBy(*group_by).agg(F.sum("_qn").alias("_qn"), F.kll_merge_agg_double("_qs", SKETCH_SIZE).alias("_qs"))
+    brackets = brackets.where("_qn > 0").select(
+        *group_by, "_qn", F.kll_sketch_get_quantile_double("_qs", F.array(*edges)).alias("_qe"))
     x = vals.join(F.broadcast(brackets), group_by) if group_by else vals.crossJoin(F.broadcast(brackets))
     sides = F.array(*[
         F.struct(F.lit(i).alias("_qi"), F.when(F.col("_qv") < F.col("_qe")[2 * i], -1)
