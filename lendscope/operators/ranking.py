@@ -64,6 +64,14 @@ def range_quantiles(df: DataFrame, columns: Sequence[str],
     return dict(zip(cols, found))
 
 
+def group_quantiles(df: DataFrame, column: str, group_by: Sequence[str]) -> dict[str, list[float]]:
+    """Range boundaries that cut every one of a few groups evenly, however narrow its values are."""
+    buckets = _default_buckets(df)
+    probs = F.array(*[F.lit(i / buckets) for i in range(1, buckets)])
+    found = df.groupBy(*group_by).agg(F.percentile_approx(F.col(column).cast("double"), probs, 4 * buckets).alias("q"))
+    return {column: [row[0] for row in found.select(F.explode("q")).distinct().orderBy("col").collect()]}
+
+
 def _with_ranges(df: DataFrame, value: str, descending: bool, tie: str | None,
                  buckets: int | None, shared: dict | None = None, tag: str = "") -> DataFrame:
     """Add the ordering key and (value range, tie range) columns for one ordering."""
@@ -196,24 +204,28 @@ def ntile_from_row_number(r, n, k: int):
 
 def with_running_sums(df: DataFrame, value: str, sums: Sequence[str], *, descending: bool = False,
                       tie: str | None = None, partition_by: Sequence[str] = (),
-                      suffix: str = "_cum", buckets: int | None = None) -> DataFrame:
+                      suffix: str = "_cum", buckets: int | None = None, shared: dict | None = None,
+                      totals: str | None = None) -> DataFrame:
     """Inclusive running sums of ``sums`` in value order, per group.
 
+    ``shared`` has range boundaries that are known already, as from ``group_quantiles``.
+    With ``totals``, columns with that suffix hold the sums over the whole group.
     Rows tied on (value, tie) must not occur (aggregate them first): running
     sums are taken row by row.
     """
     partition_by = list(partition_by)
     n = _names("s")
-    keyed = _with_ranges(df, value, descending, tie, buckets, tag="s")
-    totals = keyed.groupBy(*partition_by, n["vb"], n["ib"]).agg(
+    keyed = _with_ranges(df, value, descending, tie, buckets, shared, tag="s")
+    ranges = keyed.groupBy(*partition_by, n["vb"], n["ib"]).agg(
         *[F.sum(c).alias(f"_bt_{c}") for c in sums])
-    w_prev = (Window.partitionBy(*partition_by).orderBy(n["vb"], n["ib"])
-              .rowsBetween(Window.unboundedPreceding, -1))
-    totals = totals.select(
+    w_all = Window.partitionBy(*partition_by)
+    w_prev = w_all.orderBy(n["vb"], n["ib"]).rowsBetween(Window.unboundedPreceding, -1)
+    ranges = ranges.select(
         *partition_by, n["vb"], n["ib"],
-        *[F.coalesce(F.sum(f"_bt_{c}").over(w_prev), F.lit(0)).alias(f"_bo_{c}") for c in sums])
+        *[F.coalesce(F.sum(f"_bt_{c}").over(w_prev), F.lit(0)).alias(f"_bo_{c}") for c in sums],
+        *[F.sum(f"_bt_{c}").over(w_all).alias(f"{c}{totals}") for c in sums if totals])
     # One row per (group, range): bounded by the number of ranges.
-    x = keyed.join(F.broadcast(totals), on=[*partition_by, n["vb"], n["ib"]], how="inner")
+    x = keyed.join(F.broadcast(ranges), on=[*partition_by, n["vb"], n["ib"]], how="inner")
     order = [F.col(n["key"])] + ([F.col(tie)] if tie else [])
     w = (Window.partitionBy(*partition_by, n["vb"], n["ib"]).orderBy(*order)
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))

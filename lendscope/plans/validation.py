@@ -16,16 +16,15 @@ from pyspark.sql import functions as F
 
 from ..functions.numeric import count_if, round_half_up
 from ..functions.quantiles import exact_quantiles
-from ..operators.ranking import ntile_from_row_number, with_row_number, with_running_sums
+from ..operators.ranking import group_quantiles, ntile_from_row_number, with_row_number, with_running_sums
 from ..policy import DEFAULT_POLICY, RiskPolicy
-from .tiers import unique_scores
 
 R = round_half_up
 
 
 def usable_scores(scores: DataFrame) -> DataFrame:
-    """One row per (model, id) with a non-null PD."""
-    return unique_scores(scores).where(F.col("predicted_pd").isNotNull())
+    """The scores that have a PD.  A score table holds one row for each model and facility."""
+    return scores.where(F.col("predicted_pd").isNotNull())
 
 
 def score_points(scores: DataFrame, group_by: Sequence[str] = ("model",)) -> DataFrame:
@@ -35,14 +34,10 @@ def score_points(scores: DataFrame, group_by: Sequence[str] = ("model",)) -> Dat
         count_if(F.col("actual_status") == 1).alias("pos"),
         count_if(F.col("actual_status") == 0).alias("neg"),
         F.count(F.lit(1)).alias("cnt"))
-    cum = with_running_sums(per, "predicted_pd", ["pos", "neg"], descending=True, partition_by=g)
-    totals = per.groupBy(*g).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"),
-                                 F.sum("cnt").alias("rows"))
-    cum = cum.withColumnRenamed("pos_cum", "tp").withColumnRenamed("neg_cum", "fp")
-    if g:
-        # One totals row per group (per model, or per model and year).
-        return cum.join(totals, on=g, how="inner")
-    return cum.crossJoin(F.broadcast(totals))
+    cum = with_running_sums(per, "predicted_pd", ["pos", "neg", "cnt"], descending=True, partition_by=g,
+                            shared=group_quantiles(scores, "predicted_pd", g), totals="_all")
+    return cum.select(*g, "predicted_pd", "pos", "neg", F.col("pos_cum").alias("tp"), F.col("neg_cum").alias("fp"),
+                      F.col("pos_all").alias("P"), F.col("neg_all").alias("N"), F.col("cnt_all").alias("rows"))
 
 
 def _both_classes():
@@ -97,11 +92,11 @@ def _metrics(pts: DataFrame, group_by: Sequence[str]) -> DataFrame:
 
 def group_metrics(scores: DataFrame, group_by: Sequence[str]) -> DataFrame:
     """All metrics for each group of scores (per model, or per model and fold)."""
-    return _metrics(score_points(scores.where(F.col("predicted_pd").isNotNull()), group_by), group_by)
+    return _metrics(score_points(usable_scores(scores), group_by), group_by)
 
 
 def model_metrics(scores: DataFrame) -> DataFrame:
-    return _metrics(score_points(usable_scores(scores)), ["model"])
+    return group_metrics(scores, ["model"])
 
 
 def roc_auc_gini(scores: DataFrame) -> DataFrame:
