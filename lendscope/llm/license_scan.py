@@ -46,7 +46,11 @@ NOTICE_PHRASES = {
     "all rights reserved": "all-rights-reserved",
 }
 TAG_PHRASE = "spdx license identifier"
-PERMISSIVE = re.compile(r"(mit|apache|bsd|isc|cc0|cc-by-\d|zlib|unlicense)", re.I)
+PERMISSIVE = re.compile(r"(mit|apache|0?bsd|isc|cc0|cc-by-\d|zlib|unlicense)", re.I)
+# What a licence identifier may start with; other words after a tag name no licence.
+IDENTIFIER = re.compile(
+    PERMISSIVE.pattern + r"|(a?gpl|lgpl|mpl|epl|eupl|cddl|cpl|cc-by|artistic|bsl|ofl|odbl|openssl|osl|php|postgresql"
+    r"|psf|python|ruby|ncsa|ms-pl|wtfpl|w3c|x11|licenseref|documentref)\b", re.I)
 
 _SEPARATORS = bytes([*range(0x00, 0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)])
 _UPPER, _LOWER = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz"
@@ -72,7 +76,7 @@ def evaluate_expression(expression: str) -> Terms | None:
 
     "or" offers a choice, "and" binds to both sides, "with" adds an exception to
     the licence before it.  Text after a complete expression (the end of a
-    comment, say) is ignored; None if there is no complete expression.
+    comment, say) is ignored; None if there is no complete expression of known licences.
     """
     values: list[Terms] = []
     waiting: list[str] = []
@@ -92,7 +96,7 @@ def evaluate_expression(expression: str) -> Terms | None:
         if operand_next:
             if token == "(":
                 waiting.append(token)
-            elif token == ")" or token in _BINDING:
+            elif token == ")" or token in _BINDING or waiting[-1:] != ["with"] and not IDENTIFIER.match(token):
                 return None
             else:
                 values.append(Terms(frozenset([token]), bool(PERMISSIVE.match(token))))
@@ -128,8 +132,8 @@ def _tagged_expressions(text: str, tags: list[int]) -> Iterator[str]:
     """What follows each tag on its line; *tags* are the places of their last words."""
     data = text.encode("utf-8", "surrogatepass")
     ends = [word.end() for word in _WORD.finditer(data.translate(_TO_WORDS))]
-    for last_word in tags:
-        if match := _AFTER_TAG.match(data, ends[last_word]):
+    for last_word, next_tag in zip(tags, [*tags[1:], -1]):
+        if match := _AFTER_TAG.match(data, ends[last_word], ends[next_tag]):
             yield match[1].decode("utf-8", "surrogatepass")
 
 
@@ -148,12 +152,14 @@ def scan_text(text: str) -> Scan:
     words = words_of(text)
     line = b" ".join([b"", *words, b""]).decode("latin-1")
     places, tags, base, found, choices, doubt = [], [], set(), set(), [], 1.0
+    n_before = counted = 0  # words that end before the hit; counted on from the hit before
     for end, (phrase, label) in _automaton().iter(line):
+        n_before, counted = n_before + line.count(" ", counted, end), end
         if phrase == TAG_PHRASE:
-            tags.append(line.count(" ", 0, end) - 1)
+            tags.append(n_before - 1)
             continue
         if phrase in BASE_PHRASES:
-            places.append(line.count(" ", 0, end - len(phrase) - 1))
+            places.append(n_before - phrase.count(" ") - 1)
             base.add(label)
         if label not in found:
             found.add(label)

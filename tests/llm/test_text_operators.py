@@ -1,6 +1,8 @@
 """Licences, decontamination, quality, chats, shards and the whole pipeline."""
 
 import hashlib
+import random
+from time import perf_counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -21,6 +23,34 @@ def test_incomplete_expressions():
     assert all(license_scan.evaluate_expression(e) is None for e in ("", "(MIT", "AND MIT", "MIT OR", "()"))
 
 
+def test_words_that_name_no_licence():
+    assert license_scan.evaluate_expression("see LICENSE") is None
+    assert license_scan.scan_text("SPDX-License-Identifier: see the file. SPDX-License-Identifier: MIT").labels == "mit"
+
+
+@pytest.mark.parametrize("notice", ["under the MIT license, ", "SPDX-License-Identifier: MIT ", "SPDX license identifier "])
+def test_many_notices_take_time_in_proportion(notice):
+    def seconds(times):
+        start = perf_counter()
+        found = license_scan.scan_text(notice * times)
+        assert found.n_words == times * len(plain_words(notice))
+        return perf_counter() - start
+
+    seconds(100)
+    assert seconds(40_000) < 3
+
+
+def test_places_of_base_phrases_by_brute_force():
+    rng, words = random.Random(4), "under the mit license apache version 2 cc by nc".split()
+    for _ in range(200):
+        said = rng.choices(words, k=60)
+        places = [k for phrase in license_scan.BASE_PHRASES for k in range(60)
+                  if said[k:k + len(phrase.split())] == phrase.split()]
+        scan = license_scan.scan_text("-".join(said).upper())
+        assert (scan.n_base, scan.first_word, scan.last_word) == (
+            len(places), min(places, default=None), max(places, default=None))
+
+
 def test_tags_are_found_as_words():
     text = "中 é: SPDX License Identifier : MIT\r\n// spdx-license-identifier:GPL-2.0-only é\nan SPDX license identifier is short"
     assert license_scan.scan_text(text).labels == "gpl-2.0-only,mit"
