@@ -450,22 +450,28 @@ def _digest(text: str) -> str:
 
 
 def trained_models(spark: SparkSession, base: str, /,
-                   names: tuple[str, ...] = models.MODEL_NAMES) -> models.TrainedModels:
+                   names: tuple[str, ...] = models.MODEL_NAMES, exclude: tuple[str, ...] = (),
+                   settings: models.ModelSettings = models.DEFAULT_SETTINGS) -> models.TrainedModels:
     """The named default models for the current book, each fitted once and kept in the store.
 
+    Loan columns in *exclude* take no part in them.
+
     The folder is named by what the book holds, so a changed book gets a new split
     and new models.  Preparation and each model leave a completion marker; a
     later call or a restarted job loads what is complete and fits only the rest.
     """
     loans = T.loan_book(spark, base)
     state = loans.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*sorted(loans.columns)).cast("decimal(38,0)"))).first()
-    path = f"{S.store_dir(spark)}/models/{_digest(f'{sorted(loans.dtypes)} {state[0]} {state[1]}')}"
+    kind = f"{sorted(loans.dtypes)} {state[0]} {state[1]}"
+    if exclude or settings != models.DEFAULT_SETTINGS:
+        kind += f" {sorted(exclude)} {settings}"
+    path = f"{S.store_dir(spark)}/models/{_digest(kind)}"
     key = (spark.sparkContext.applicationId, path)
     if key not in _TRAINED:
         if S.exists(spark, f"{path}/_PREPARED"):
             _TRAINED[key] = models.load_preparation(spark, path)
         else:
-            prepared = models.prepare(loans)
+            prepared = models.prepare(loans, settings, exclude)
             models.save_preparation(prepared, path)
             S.write_marker(spark, f"{path}/_PREPARED", "complete")
             _TRAINED[key] = prepared
@@ -473,7 +479,7 @@ def trained_models(spark: SparkSession, base: str, /,
     for name in names:
         if name not in trained.models and S.exists(spark, f"{path}/_COMPLETE_{name}"):
             trained.models[name] = models.load_model(path, name)
-    for name, model in models.fit_missing(trained, names).items():
+    for name, model in models.fit_missing(trained, names, settings).items():
         models.save_model(model, path, name)
         S.write_marker(spark, f"{path}/_COMPLETE_{name}", "complete")
     return models.TrainedModels(trained.prep, {n: trained.models[n] for n in names}, trained.split, path)
@@ -522,6 +528,22 @@ def batch_score_facilities(spark: SparkSession, base: str) -> DataFrame:
     return store.read_current(spark, "facility_scores").select("model", "id", "predicted_pd")
 
 
+# What an application does not have yet.
+PRICING_COLUMNS = ("rate_of_interest", "interest_rate_spread", "upfront_charges")
+
+
+def application_stage_models(spark: SparkSession, base: str, exclude: tuple[str, ...] = PRICING_COLUMNS,
+                             settings: models.ModelSettings = models.DEFAULT_SETTINGS) -> DataFrame:
+    """Held-out scores of the three models trained without some loan columns.
+
+    The table application_models names the folder of the saved models and the columns left out.
+    """
+    trained = trained_models(spark, base, exclude=tuple(exclude), settings=settings)
+    store.publish(spark.createDataFrame([(trained.path, sorted(exclude))], "path string, excluded array<string>"),
+                  "application_models")
+    return models.test_scores(trained).select("model", "id", "predicted_pd", "actual_status")
+
+
 PROTECTED_ATTRIBUTES = ("gender", "age")
 
 

@@ -12,6 +12,7 @@ thresholds like any other input.
 from __future__ import annotations
 
 import json
+from collections.abc import Sequence
 from dataclasses import dataclass, field, replace
 from fractions import Fraction
 from functools import reduce
@@ -20,7 +21,7 @@ from pyspark.ml.classification import (GBTClassificationModel, GBTClassifier,
                                        LogisticRegression, LogisticRegressionModel)
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.quantiles import exact_quantiles
@@ -65,35 +66,44 @@ class FeaturePrep:
     dropped: list = field(default_factory=list)    # constant on train
     means: dict = field(default_factory=dict)      # logistic scaling, fitted on train
     stds: dict = field(default_factory=dict)
+    excluded: list = field(default_factory=list)   # loan columns that no feature may use
 
 
 def _raw_features(loans: DataFrame, p25: float | None, p75: float | None) -> DataFrame:
-    """Numeric inputs before coding and imputation: raw numbers, ratios, flags, score."""
+    """Numeric inputs before coding and imputation: raw numbers, ratios, flags, score.
+
+    A feature is left out if *loans* lacks a column that it is computed from.
+    """
     def lit_or_null(v):
         return F.lit(v).cast("double")
 
+    def ratio(a: str, b: str) -> Column:
+        return F.try_divide(F.col(a).cast("double"), F.col(b))
+
+    computed = {
+        "units": (["total_units"], lambda: F.col("total_units").try_cast("double")),
+        "loan_to_income_ratio": (["loan_amount", "income"], lambda: ratio("loan_amount", "income")),
+        "upfront_to_loan": (["upfront_charges", "loan_amount"], lambda: ratio("upfront_charges", "loan_amount")),
+        "property_to_income": (["property_value", "income"], lambda: ratio("property_value", "income")),
+        "flag_high_ltv": (["ltv"], lambda: F.col("ltv") > DEFAULT_POLICY.high_ltv),
+        "flag_high_dtir": (["dtir1"], lambda: F.col("dtir1") > DEFAULT_POLICY.high_dti),
+        "flag_low_score": (["credit_score"], lambda: F.col("credit_score") < DEFAULT_POLICY.low_score),
+        "flag_low_income": (["income"], lambda: F.col("income") < lit_or_null(p25)),
+        "flag_high_rate": (["rate_of_interest"], lambda: F.col("rate_of_interest") > lit_or_null(p75)),
+    }
     x = loans.withColumns({
-        "units": F.col("total_units").try_cast("double"),
-        "loan_to_income_ratio": F.try_divide(F.col("loan_amount").cast("double"), F.col("income")),
-        "upfront_to_loan": F.try_divide(F.col("upfront_charges").cast("double"), F.col("loan_amount")),
-        "property_to_income": F.try_divide(F.col("property_value").cast("double"), F.col("income")),
-        "flag_high_ltv": F.when(F.col("ltv") > DEFAULT_POLICY.high_ltv, 1).otherwise(0),
-        "flag_high_dtir": F.when(F.col("dtir1") > DEFAULT_POLICY.high_dti, 1).otherwise(0),
-        "flag_low_score": F.when(F.col("credit_score") < DEFAULT_POLICY.low_score, 1).otherwise(0),
-        "flag_low_income": F.when(F.col("income") < lit_or_null(p25), 1).otherwise(0),
-        "flag_high_rate": F.when(F.col("rate_of_interest") > lit_or_null(p75), 1).otherwise(0),
-    })
-    x = x.withColumn("income_per_unit", F.try_divide(F.col("income").cast("double"), F.col("units")))
-    score = F.col(FLAG_COLUMNS[0])
-    for c in FLAG_COLUMNS[1:]:
-        score = score + F.col(c)
-    return x.withColumn("composite_risk_score", score)
-
-
-def candidate_features(loans: DataFrame) -> tuple[list[str], list[str]]:
+        name: F.when(value(), 1).otherwise(0) if name in FLAG_COLUMNS else value()
+        for name, (inputs, value) in computed.items() if set(inputs) <= set(loans.columns)})
+    if {"income", "units"} <= set(x.columns):
+        x = x.withColumn("income_per_unit", ratio("income", "units"))
+    flags = [F.col(c) for c in FLAG_COLUMNS if c in x.columns]
+    return x.withColumn("composite_risk_score", reduce(Column.__add__, flags)) if flags else x
+
+
+def candidate_features(loans: DataFrame, raw: DataFrame) -> tuple[list[str], list[str]]:
     """(numeric candidates, text columns to code): id, status and timestamps excluded."""
-    nums = numeric_columns(loans) + ["units", *RATIO_COLUMNS, *FLAG_COLUMNS, "composite_risk_score"]
-    return nums, text_columns(loans)
+    computed = ["units", *RATIO_COLUMNS, *FLAG_COLUMNS, "composite_risk_score"]
+    return numeric_columns(loans) + [c for c in computed if c in raw.columns], text_columns(loans)
 
 
 def _clean(df: DataFrame, cols: list[str], medians: dict) -> DataFrame:
@@ -112,12 +122,10 @@ def fit_prep(loans: DataFrame) -> tuple[FeaturePrep, DataFrame]:
 
     Callers read the matrix several times, so it is checkpointed.
     """
-    q = exact_quantiles(loans, "income", {"p25": DEFAULT_POLICY.low_income_quantile}).crossJoin(
-        exact_quantiles(loans, "rate_of_interest", {"p75": DEFAULT_POLICY.high_rate_quantile})
-    ).first()
-    p25, p75 = q["p25"], q["p75"]
+    p25, p75 = [exact_quantiles(loans, c, {"q": q}).first()["q"] if c in loans.columns else None for c, q in (
+        ("income", DEFAULT_POLICY.low_income_quantile), ("rate_of_interest", DEFAULT_POLICY.high_rate_quantile))]
     raw = _raw_features(loans, p25, p75)
-    nums, texts = candidate_features(loans)
+    nums, texts = candidate_features(loans, raw)
     codes = category_code_map(loans, texts).select("column_name", "value", "code")
     codes = codes.cache()
     coded = apply_category_codes(raw, codes, texts)
@@ -132,8 +140,9 @@ def fit_prep(loans: DataFrame) -> tuple[FeaturePrep, DataFrame]:
 
 def transform(prep: FeaturePrep, loans: DataFrame) -> DataFrame:
     """Model inputs for any loan rows with the fitted statistics (nothing refitted)."""
+    loans = loans.drop(*prep.excluded)
     raw = _raw_features(loans, prep.p25_income, prep.p75_rate)
-    _, texts = candidate_features(loans)
+    texts = text_columns(loans)
     coded = apply_category_codes(raw, prep.codes, texts)
     cols = prep.features + prep.dropped
     return _clean(coded, cols, prep.medians).select("id", *[c for c in ["status"] if c in loans.columns],
@@ -171,9 +180,17 @@ def assemble(prep: FeaturePrep, df: DataFrame) -> DataFrame:
                            handleInvalid="keep").transform(df)
 
 
-def prepare(loans: DataFrame, settings: ModelSettings = DEFAULT_SETTINGS) -> TrainedModels:
-    """The stratified split with its prepared features (constants dropped), no model fitted yet."""
-    prep, matrix = fit_prep(loans)
+def prepare(loans: DataFrame, settings: ModelSettings = DEFAULT_SETTINGS, exclude: Sequence[str] = ()) -> TrainedModels:
+    """The stratified split with its prepared features (constants dropped), no model fitted yet.
+
+    No feature uses a loan column named in *exclude*.
+    """
+    if unknown := set(exclude) - set(loans.columns):
+        raise ValueError(f"not loan columns: {', '.join(sorted(unknown))}")
+    if needed := {"id", "status"} & set(exclude):
+        raise ValueError(f"models need {', '.join(sorted(needed))}")
+    prep, matrix = fit_prep(loans.drop(*exclude))
+    prep.excluded = sorted(exclude)
     split = stratified_split(matrix, test_fraction=settings.test_fraction, seed=settings.seed)
     split = split.checkpoint(eager=True)
     train = split.where(F.col("split") == "train")
@@ -194,7 +211,7 @@ def class_weights(counts: dict, scheme: str) -> tuple[float, float]:
     return tuple((n0 + n1) / (2.0 * n) if n else 1.0 for n in (n0, n1))
 
 
-def class_weight_column(train: DataFrame, scheme: str) -> F.Column:
+def class_weight_column(train: DataFrame, scheme: str) -> Column:
     w0, w1 = class_weights(class_counts(train), scheme)
     return F.when(F.col("status") == 1, F.lit(w1)).otherwise(F.lit(w0))
 
@@ -346,7 +363,7 @@ def save_preparation(trained: TrainedModels, path: str) -> None:
     spark = trained.split.sparkSession
     trained.prep.codes.write.mode("overwrite").parquet(f"{path}/prep_codes")
     meta = {k: getattr(trained.prep, k) for k in
-            ("p25_income", "p75_rate", "medians", "features", "dropped", "means", "stds")}
+            ("p25_income", "p75_rate", "medians", "features", "dropped", "means", "stds", "excluded")}
     spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1).write.mode(
         "overwrite").text(f"{path}/prep_meta")
     trained.split.write.mode("overwrite").parquet(f"{path}/split")
@@ -358,7 +375,7 @@ def load_preparation(spark: SparkSession, path: str) -> TrainedModels:
     prep = FeaturePrep(meta["p25_income"], meta["p75_rate"],
                        spark.read.parquet(f"{path}/prep_codes"), meta["medians"],
                        features=meta["features"], dropped=meta["dropped"],
-                       means=meta["means"], stds=meta["stds"])
+                       means=meta["means"], stds=meta["stds"], excluded=meta.get("excluded", []))
     return TrainedModels(prep, {}, spark.read.parquet(f"{path}/split"), path)
 
 

@@ -3,6 +3,7 @@
 from dataclasses import replace
 from functools import partial
 
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import sf_dir
@@ -38,6 +39,31 @@ def test_excluded_columns_and_other_held_out_facilities_change_no_score(spark, m
     assert (after.restricted_pd.loc[kept.index] == kept).all()
 
 
+def test_columns_left_out_of_all_models_change_no_score(spark, monkeypatch):
+    small = replace(SMALL, trees=5, logit_max_iter=50)
+    base = sf_dir("sf0.01")
+    first = jobs.application_stage_models(spark, base, settings=small).toPandas().set_index(["model", "id"]).predicted_pd
+    assert first.between(0, 1).all() and set(first.index.get_level_values(0)) == set(models.MODEL_NAMES)
+    saved = store.read_current(spark, "application_models").first()
+    assert saved["excluded"] == sorted(jobs.PRICING_COLUMNS)
+    prep = models.load_preparation(spark, saved["path"]).prep
+    assert prep.excluded == saved["excluded"]
+    assert not {*jobs.PRICING_COLUMNS, "upfront_to_loan", "flag_high_rate"} & set(prep.features)
+    assert {"composite_risk_score", "flag_high_ltv", "income"} <= set(prep.features)
+
+    # Made-up changes: prices are blanked or set to one value.
+    changed = tables.loan_book(spark, base).withColumn("upfront_charges", F.lit(None).cast("double")).withColumn(
+        "rate_of_interest", F.lit(99.0))
+    monkeypatch.setattr(tables, "loan_book", lambda *_: changed)
+    after = jobs.application_stage_models(spark, base, settings=small).toPandas().set_index(["model", "id"]).predicted_pd
+    assert len(after) == len(first) and (after.loc[first.index] == first).all()
+
+
+def test_unknown_columns_cannot_be_left_out(spark):
+    with pytest.raises(ValueError, match="no_such_column"):
+        models.prepare(tables.loan_book(spark, sf_dir("odd")), exclude=["no_such_column"])
+
+
 def test_models_score_together_as_they_do_alone(spark):
     trained = models.prepare(tables.loan_book(spark, sf_dir("odd")))
     models.fit_missing(trained, settings=replace(SMALL, trees=3, logit_max_iter=20))
