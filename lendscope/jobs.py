@@ -328,8 +328,8 @@ def streaming_extract_upsert(spark: SparkSession, base: str) -> DataFrame:
     """Apply landed extract lines as a stream, then return the current book."""
     path = T.table_path(base, "loan_extract")
     root = _stream_root(spark, "extract_upsert", path)
-    intake.apply_extract_stream(spark, path, root)
-    return intake.current_book(spark, T.loan_book(spark, base), root)
+    intake.apply_extract_stream(spark, path, root, T.loan_book(spark, base))
+    return intake.current_book(spark, root)
 
 
 def extract_manifest_reconciliation(spark: SparkSession, base: str) -> DataFrame:

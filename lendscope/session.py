@@ -119,6 +119,16 @@ def list_files(spark: SparkSession, path: str) -> list[str]:
     return sorted(st.getPath().getName() for st in fs.listStatus(p) if st.isFile())
 
 
+def list_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly in a folder (empty when it does not exist)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return []
+    return sorted(st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory())
+
+
 def write_marker(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file (a pointer or a commit marker)."""
     jvm = spark.sparkContext._jvm

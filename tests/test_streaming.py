@@ -5,6 +5,8 @@ import os
 import shutil
 import tempfile
 
+import pytest
+
 from conftest import assert_same_rows, rows_of_duckdb, rows_of_spark, sf_dir
 from lendscope.oracles import reference_sql
 from lendscope.plans import ingest
@@ -32,21 +34,43 @@ def _land(files, landing):
         shutil.copy(f, landing)
 
 
-def test_extract_upsert_resumes_without_loss_or_double_apply(spark):
+def test_extract_upsert_resumes_without_loss_or_double_apply(spark, monkeypatch):
     work, landing, first, rest = _landing_in_waves(spark, "loan_extract", "extract_file")
     root = os.path.join(work, "job")
     book = tables.loan_book(spark, sf_dir("odd"))
     _land(first, landing)
-    intake.apply_extract_stream(spark, landing, root)
+    intake.apply_extract_stream(spark, landing, root, book, max_files=1)
     _land(rest, landing)
-    intake.apply_extract_stream(spark, landing, root)
-    intake.apply_extract_stream(spark, landing, root)
-    got = intake.current_book(spark, book, root)
+    write, calls = intake._write_buckets, []
+
+    def stop_after_writing(rows, path):
+        write(rows, path)
+        calls.append(path)
+        raise OSError("made up: the job stops before the batch is recorded")
+
+    with monkeypatch.context() as patch, pytest.raises(Exception):
+        patch.setattr(intake, "_write_buckets", stop_after_writing)
+        intake.apply_extract_stream(spark, landing, root, book, max_files=1)
+    assert len(calls) == 1
+    for _ in range(2):
+        intake.apply_extract_stream(spark, landing, root, book, max_files=1)
+    assert len(os.listdir(os.path.join(root, "book"))) > 2  # the start, and several batches
+    got = intake.current_book(spark, root)
     want = ingest.loan_book_upsert(book, tables.loan_extract(spark, sf_dir("odd")))
     assert got.columns == want.columns
     assert_same_rows(rows_of_spark(got), rows_of_spark(want))
 
 
+def test_batches_rewrite_only_the_buckets_they_touch(spark):
+    work = tempfile.mkdtemp(prefix="lendscope-stream-")
+    landing, root = os.path.join(work, "landing"), os.path.join(work, "job")
+    lines = tables.loan_extract(spark, sf_dir("odd"))
+    [known] = ingest.loan_extract_ingest(lines).select("extract_file", "line_no").limit(1).collect()
+    lines.where((lines.extract_file == known[0]) & (lines.line_no == known[1])).coalesce(1).write.parquet(landing)
+    intake.apply_extract_stream(spark, landing, root, tables.loan_book(spark, sf_dir("odd")))
+    assert sum(name.startswith("_bucket=") for name in os.listdir(os.path.join(root, "book", "batch=0"))) == 1
+
+
 def test_intake_monitor_resumes_without_double_counting(spark):
     work, landing, first, rest = _landing_in_waves(spark, "loan_extract", "extract_file")
     root = os.path.join(work, "job")
