@@ -65,11 +65,15 @@ def range_quantiles(df: DataFrame, columns: Sequence[str],
 
 
 def group_quantiles(df: DataFrame, column: str, group_by: Sequence[str]) -> dict[str, list[float]]:
-    """Range boundaries that cut every one of a few groups evenly, however narrow its values are."""
+    """Range boundaries that cut every one of a few groups evenly, however narrow its values are.
+
+    The more groups, the fewer boundaries each gets: together they make as many ranges as
+    one ordering of all rows has.
+    """
     buckets = _default_buckets(df)
     probs = F.array(*[F.lit(i / buckets) for i in range(1, buckets)])
-    found = df.groupBy(*group_by).agg(F.percentile_approx(F.col(column).cast("double"), probs, 4 * buckets).alias("q"))
-    return {column: [row[0] for row in found.select(F.explode("q")).distinct().orderBy("col").collect()]}
+    found = df.groupBy(*group_by).agg(F.percentile_approx(F.col(column).cast("double"), probs, 4 * buckets).alias("q")).collect()
+    return {column: sorted({value for row in found for value in row["q"][len(found) // 2::len(found)]})}
 
 
 def _with_ranges(df: DataFrame, value: str, descending: bool, tie: str | None,
