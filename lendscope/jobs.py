@@ -574,6 +574,13 @@ def stratified_cross_validation(spark: SparkSession, base: str) -> DataFrame:
     return models.cross_validated_auc(T.loan_book(spark, base))
 
 
+def boosting_progress(spark: SparkSession, base: str, settings: models.ModelSettings = models.DEFAULT_SETTINGS) -> DataFrame:
+    """How the primary model's AUC develops with each of its trees."""
+    trained = trained_models(spark, base, ("boost_primary",), settings=settings)
+    trees = explain.load_trees(spark, f"{trained.path}/boost_primary", list(trained.models["boost_primary"].treeWeights))
+    return explain.boosting_progress(trained.split, trained.prep.features, trees)
+
+
 def _attributions(spark: SparkSession, base: str) -> DataFrame:
     """Attributions of the primary model's held-out scores, computed once per trained model."""
     trained = trained_models(spark, base, ("boost_primary",))

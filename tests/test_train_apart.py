@@ -79,3 +79,16 @@ def test_every_row_is_scored_in_one_fold(spark):
     folds = got[got.fold > 0]
     assert sorted(got.fold) == [0, 1, 2] and folds.rows.sum() == book.count()
     assert folds.auc.between(0.5, 1).all() and abs(got[got.fold == 0].auc.item() - folds.auc.mean()) < 1e-9
+
+
+def test_progress_ends_at_the_models_own_auc(spark):
+    small = replace(SMALL, trees=6)
+    base = sf_dir("odd")
+    got = {r["trees"]: r for r in jobs.boosting_progress(spark, base, settings=small).collect()}
+    assert sorted(got) == [1, 2, 3, 4, 5, 6] and got[6]["train_auc"] > got[1]["train_auc"]
+    trained = jobs.trained_models(spark, base, ("boost_primary",), settings=small)
+    scored = models.test_scores(trained)
+    first = replace(small, trees=2)
+    assert got[6]["test_auc"] == pytest.approx(jobs.validation.roc_auc_gini(scored).first()["auc"], abs=1e-9)
+    again = models.test_scores(jobs.trained_models(spark, base, ("boost_primary",), settings=first))
+    assert got[2]["test_auc"] == pytest.approx(jobs.validation.roc_auc_gini(again).first()["auc"], abs=1e-9)
