@@ -35,6 +35,16 @@ def banded_facilities(loans: DataFrame, policy: RiskPolicy = DEFAULT_POLICY, qui
         "id", "status", *[F.coalesce(bands[v], F.lit(0)).alias(v) for v in VARIABLES])
 
 
+def band_combinations(banded: DataFrame) -> DataFrame:
+    """How often each combination of status and bands occurs, in one partition.
+
+    That is at most a few thousand rows, however many facilities there are.  They are
+    exchanged once more when they are counted: one task that did the counting for all
+    partitions would hold the memory of every one of them.
+    """
+    return banded.groupBy("status", *VARIABLES).agg(F.count(F.lit(1)).alias("n")).repartition(1)
+
+
 def _evidence(cells: DataFrame) -> DataFrame:
     """Counts, weight of evidence and information value of each band of each variable."""
     bands = F.array(*[F.struct(F.lit(v).alias("variable"), F.col(v).alias("band_no")) for v in VARIABLES])
@@ -60,8 +70,11 @@ def _coefficients(cells: DataFrame, woe: dict[tuple[str, int], float]) -> dict[s
         of_band = [F.lit(x) for (v, band), value in woe.items() if v == variable for x in (band, value)]
         return F.create_map(*of_band)[F.col(variable)]
 
-    rows = cells.select(F.col("status").cast("double").alias("label"), F.col("n").cast("double").alias("weight"),
-                        *[evidence(v).alias(v) for v in VARIABLES])
+    # The share of defaults, weighted by the facilities: from rows of one status with large weights the fit diverges.
+    shares = cells.groupBy(*VARIABLES).agg(
+        (F.sum(F.when(F.col("status") == 1, F.col("n")).otherwise(0)) / F.sum("n")).alias("label"),
+        F.sum("n").cast("double").alias("weight")).repartition(1)
+    rows = shares.select("label", "weight", *[evidence(v).alias(v) for v in VARIABLES])
     model = GeneralizedLinearRegression(family="binomial", link="logit", weightCol="weight", regParam=0.0,
                                         maxIter=100, tol=1e-10).fit(
         VectorAssembler(inputCols=list(VARIABLES), outputCol="features").transform(rows))
@@ -71,8 +84,7 @@ def _coefficients(cells: DataFrame, woe: dict[tuple[str, int], float]) -> dict[s
 def composite_scorecard(loans: DataFrame, policy: RiskPolicy = DEFAULT_POLICY) -> tuple[DataFrame, DataFrame]:
     """The scorecard (a row for each variable and band that occurs) and every facility's total points."""
     banded = banded_facilities(loans, policy)
-    # At most a few thousand combinations, however many facilities there are.
-    cells = banded.groupBy("status", *VARIABLES).agg(F.count(F.lit(1)).alias("n")).coalesce(1).cache()
+    cells = band_combinations(banded).cache()
     evidence = _evidence(cells)
     woe = {(r["variable"], r["band_no"]): r["woe"] for r in evidence.collect()}
     beta = _coefficients(cells, woe)
