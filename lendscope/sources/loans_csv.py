@@ -53,8 +53,9 @@ def parse_csv_lines(lines: DataFrame) -> DataFrame:
     """
     fields = T.StructType([T.StructField(c, T.StringType()) for c in (*LOAN_COLUMNS, _WRONG_COUNT)])
     options = {"escape": '"', "columnNameOfCorruptRecord": _WRONG_COUNT}
-    named = lines.select("line_no", "line", F.from_csv("line", F.lit(fields.simpleString()), options).alias("fields")).select(
-        "line_no", (F.col(f"fields.{_WRONG_COUNT}").isNotNull() | (F.col("line") == "")).alias("wrong_count"), "fields.*")
+    # A filter on the fields stays above inline; moved below, it would parse the line again for every field it names.
+    named = lines.select("line_no", "line", F.inline(F.array(F.from_csv("line", F.lit(fields.simpleString()), options)))).select(
+        "line_no", (F.col(_WRONG_COUNT).isNotNull() | (F.col("line") == "")).alias("wrong_count"), *LOAN_COLUMNS)
     trimmed = named.select("line_no", "wrong_count", *[X.trimmed(c).alias(c) for c in LOAN_COLUMNS])
     records = trimmed.where(F.lower("id").isNull() | (F.lower("id") != "id"))
     reason = F.when(F.col("wrong_count"), F.lit("field_count")).otherwise(X.failure_reason())

@@ -3,6 +3,7 @@
 import os
 import tempfile
 
+import pytest
 from conftest import assert_same_rows, rows_of_spark, sf_dir
 from lendscope.policy import LOAN_COLUMNS
 from lendscope.sources import tables
@@ -51,3 +52,10 @@ def test_long_and_oddly_quoted_fields(spark):
     got = parse_csv_lines(spark.createDataFrame(list(enumerate(lines)), "line_no int, line string")).orderBy("line_no").collect()
     assert [r["reason"] for r in got] == ["broken_line", None, None, None, "field_count", "field_count"]
     assert [r["region"] for r in got[1:3]] == ['"a"b', 'x, "y"']
+
+
+@pytest.mark.parametrize("condition", ["reason is null", "reason is not null"])
+def test_a_filter_does_not_parse_each_line_again(spark, condition):
+    lines = spark.createDataFrame([(1, "a,b")], "line_no long, line string")
+    plan = parse_csv_lines(lines).where(condition)._jdf.queryExecution().optimizedPlan().toString()
+    assert 1 <= plan.count("from_csv") <= 2
