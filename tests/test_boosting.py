@@ -7,7 +7,7 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 
-from lendscope.operators.boosting import BoostedFit, boost_together
+from lendscope.operators.boosting import BoostedFit, boost_together, value_ranges
 
 
 @pytest.mark.parametrize("rows_per_block", [100_000, 700])  # in one block, and summed over several
@@ -29,3 +29,14 @@ def test_equals_mllib_on_each_part(spark, rows_per_block):
         want = model.transform(data.where(f"part = {part}")).select(
             (2 * vector_to_array("rawPrediction")[1]).alias("score")).toPandas().score
         assert np.allclose(np.sort(got[got.fit == part].score), np.sort(want), atol=1e-6)
+
+
+def test_rare_and_frequent_values_have_ranges_of_their_own(spark):
+    codes, amounts = np.zeros(3000), np.random.default_rng(2).random(3000)
+    codes[:5] = 3  # fewer rows than a range holds
+    amounts[1000:2000] = 0.5
+    df = spark.createDataFrame(pd.DataFrame({"code": codes, "amount": amounts}))
+    ranges = value_ranges(df, ["code", "amount"], 16)
+    assert ranges.edges[0].tolist() == [0.0] and len(ranges.edges[1]) < 16
+    number = np.searchsorted(ranges.edges[1], amounts)
+    assert (number == number[1000]).sum() == 1000
