@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from conftest import sf_dir
 from lendscope import jobs
-from lendscope.plans import models
+from lendscope.plans import explain, models
 from lendscope.sources import store, tables
 
 SMALL = replace(models.DEFAULT_SETTINGS, trees=10, learning_rate=0.3)
@@ -92,3 +92,13 @@ def test_progress_ends_at_the_models_own_auc(spark):
     assert got[6]["test_auc"] == pytest.approx(jobs.validation.roc_auc_gini(scored).first()["auc"], abs=1e-9)
     again = models.test_scores(jobs.trained_models(spark, base, ("boost_primary",), settings=first))
     assert got[2]["test_auc"] == pytest.approx(jobs.validation.roc_auc_gini(again).first()["auc"], abs=1e-9)
+
+
+def test_progress_is_the_same_when_scores_are_compared_in_several_ranges(spark, monkeypatch):
+    trained = jobs.trained_models(spark, sf_dir("odd"), ("boost_primary",), settings=replace(SMALL, trees=6))
+    args = trained.split, trained.prep.features, trained.models["boost_primary"].trees
+    once = {r["trees"]: r for r in explain.boosting_progress(*args).collect()}
+    monkeypatch.setattr(explain, "ROWS_PER_RANGE", 300)
+    for row in explain.boosting_progress(*args).collect():
+        assert row["train_auc"] == pytest.approx(once[row["trees"]]["train_auc"], abs=1e-12)
+        assert row["test_auc"] == pytest.approx(once[row["trees"]]["test_auc"], abs=1e-12)
