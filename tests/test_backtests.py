@@ -1,6 +1,7 @@
 """Facility history, capital and model backtests against plain Python, on the odd tables."""
 
 import math
+import re
 import uuid
 from collections import defaultdict
 from datetime import timedelta
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from conftest import sf_dir
 from lendscope import jobs
-from lendscope.plans import ingest
+from lendscope.plans import history, ingest
 from lendscope.policy import LOAN_COLUMNS
 from lendscope.sources import store, tables
 
@@ -52,6 +53,21 @@ def test_history_has_a_period_for_each_change(spark, book, versions):
     assert sorted(map(tuple, got.collect()), key=str) == sorted(want, key=str)
 
 
+def test_history_compares_versions_without_moving_their_values(spark, capsys):
+    versions = ingest.loan_extract_ingest(tables.loan_extract(spark, BASE)).localCheckpoint()
+    history.facility_history(tables.loan_book(spark, BASE), versions).explain("formatted")
+    moved = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", capsys.readouterr().out)
+    assert moved and sum("state#" in columns for columns in moved) <= 2  # of the book, and of the versions
+
+
+def test_digest_tells_values_apart(spark):
+    empty = {c: None for c in LOAN_COLUMNS}
+    rows = [empty, empty | {"gender": "a"}, empty | {"loan_limit": "a"}, empty | {"gender": ""}, empty | {"income": 0.0}, empty | {"income": -0.0}]
+    book = spark.createDataFrame([tuple(r[c] for c in LOAN_COLUMNS) for r in rows], tables.loan_book(spark, BASE).select(*LOAN_COLUMNS).schema)
+    found = [r[0] for r in book.select(history.content_digest()).collect()]
+    assert len(set(found)) == 5 and found[4] == found[5]
+
+
 def test_emergence_follows_each_performing_score(spark, book, versions, scores):
     end = max(rows[-1]["extracted_at"] for rows in versions.values())
     month, at_risk = timedelta(days=30), defaultdict(list)
