@@ -20,3 +20,11 @@ def test_broadcast_and_shuffled_code_maps_agree(spark, monkeypatch):
     monkeypatch.setattr(features, "fits_broadcast", lambda df: False)
     large = features.apply_category_codes(book, codes, texts).orderBy("id").toPandas()
     assert small.equals(large)
+
+
+def test_text_columns_are_coded_without_a_join_for_each(spark):
+    book = spark.createDataFrame([(1, "north", None), (2, None, "b"), (3, "south", "a")], "id long, region string, grade string")
+    codes = features.category_code_map(book.where("id < 3"))
+    coded = features.apply_category_codes(book, codes, ["region", "grade"])
+    assert [tuple(row) for row in coded.orderBy("id").collect()] == [(1, 1.0, 1.0), (2, 0.0, 0.0), (3, 2.0, 2.0)]
+    assert "Join" not in coded._jdf.queryExecution().optimizedPlan().toString()
